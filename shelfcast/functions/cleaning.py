@@ -80,6 +80,7 @@ def clean_records(df: DataFrame, spec: RecordSpec = RETAIL, keep: tuple[str, ...
     the cleaned record; the label, when present and not listed, comes last.
     """
     cols = cleaned_record_columns(spec)
-    front = [F.col(k) for k in keep]
+    # Ids pass through cleaning unchanged, so a kept id is not repeated.
+    front = [F.col(k) for k in keep if k not in cols]
     tail = [F.col(spec.label)] if spec.label in df.columns and spec.label not in keep else []
     return df.select(*front, *[expr.alias(name) for name, expr in cols.items()], *tail)
