@@ -87,8 +87,7 @@ class SegmentedModel:
     # -- scoring -------------------------------------------------------------
     def featurize(self, records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         """Clean and featurise raw records; rows with a NULL or unseen category go."""
-        cleaned = clean_records(records, self.spec, keep=keep)
-        return self.features.transform(cleaned)
+        return self.features.transform(clean_records(records, self.spec, keep=keep))
 
     def assign(self, featurized: DataFrame) -> DataFrame:
         return SG.assign(self.segmenter, featurized)
@@ -113,10 +112,14 @@ class SegmentedModel:
         segmented = self.assign(self.featurize(records, keep))
         return self.predict(segmented, out, [*keep, SG.SEGMENT], family)
 
+    def category_failure(self):
+        """(reason, failed_column) columns over cleaned records; NULL when scoreable."""
+        return FE.first_category_failure(self.vocabulary(), self.spec)
+
     def rejects(self, records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
         """Cleaned rows that scoring leaves out, with reason and first failing column."""
         cleaned = clean_records(records, self.spec, keep=keep)
-        reason, column = FE.first_category_failure(self.vocabulary(), self.spec)
+        reason, column = self.category_failure()
         return (cleaned.select(*keep, reason.alias("reason"), column.alias("failed_column"))
                 .where(F.col("reason").isNotNull()))
 
