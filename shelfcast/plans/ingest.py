@@ -1,7 +1,7 @@
 """Jobs over incoming CSV batches: checks, verdicts, staging, quarantine, export.
 
 The jobs read the file listing and the files' lines as tables. When the
-files sit in directories instead, :func:`shelfcast.sources.batch_dirs.read_batch_directories`
+files sit in directories instead, :func:`shelfcast.sources.batch_dirs.read_batch_folders`
 produces the same two tables and :func:`ingest` runs unchanged on them.
 """
 
