@@ -182,7 +182,7 @@ def quarantine_sink(spark: SparkSession, data_dir: str, batch_id: int | None = N
             .select("run_id", "file_id", "file_name", "line_no", "line", "reason"))
 
 
-def validated_ingest_tables(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
+def validated_ingest(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
     """The whole gate over the batch tables; returns the staged rows."""
     inp = batch_input(spark, data_dir).only(batch_id)
     return ingest(inp, ingest_places(spark, data_dir)).staged
@@ -229,7 +229,7 @@ def score_staged(model: SegmentedModel, staged: DataFrame) -> tuple[DataFrame, D
     return scored, rejects
 
 
-def score_batch_files_tables(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
+def score_batch_files(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
     inp = batch_input(spark, data_dir).only(batch_id)
     return score_ingested(spark, data_dir, inp, ingest_places(spark, data_dir))
 
