@@ -45,12 +45,25 @@ class KChoice:
     model: KMeansModel
 
 
+def silhouette_of_fit(model: KMeansModel, vectors: DataFrame, features: str = "features") -> float | None:
+    """Silhouette of a model's assignment of the rows it was fitted on.
+
+    The fit's summary already holds the segment sizes, so no extra pass is
+    needed to see whether at least two segments hold rows.
+    """
+    if sum(1 for n in model.summary.clusterSizes if n > 0) < 2:
+        return None
+    evaluator = ClusteringEvaluator(featuresCol=features, predictionCol=SEGMENT,
+                                    metricName="silhouette", distanceMeasure="squaredEuclidean")
+    return float(evaluator.evaluate(assign(model, vectors)))
+
+
 def select_k(vectors: DataFrame, ks: tuple[int, ...] = (2, 3, 4), seed: int = 1) -> list[KChoice]:
     """Fit each k, score its assignment, and mark the best (ties to the larger k)."""
     scored = []
     for k in ks:
         model = fit_kmeans(vectors, k, seed)
-        scored.append(KChoice(k, silhouette(assign(model, vectors)), False, model))
+        scored.append(KChoice(k, silhouette_of_fit(model, vectors), False, model))
     best = max(scored, key=lambda c: (c.silhouette if c.silhouette is not None else float("-inf"), c.k))
     best.chosen = True
     return scored

@@ -37,6 +37,12 @@ def _history_path(data_dir: str) -> str:
     return table_path(data_dir, "sales_history")
 
 
+# Models loaded in this process, by model root. Loading an MLlib model runs
+# several small Spark jobs per stage, so a job that scores reuses the copy it
+# (or an earlier job) already holds; a new save replaces the entry.
+_LOADED: dict[tuple[int, str], SegmentedModel] = {}
+
+
 def fit_and_save(spark: SparkSession, data_dir: str, tuned: bool = False) -> tuple[SegmentedModel, str]:
     """Train on the labelled history and save under this input's model root."""
     history = sales_history(spark, data_dir)
@@ -46,14 +52,19 @@ def fit_and_save(spark: SparkSession, data_dir: str, tuned: bool = False) -> tup
         model = train_segmented(history, S, ks=(2, 3, 4))
     root = model_root(spark, _history_path(data_dir), TUNED if tuned else SEGMENTED)
     model.save(spark, root)
+    _LOADED[(id(spark.sparkContext), root)] = model
     return model, root
 
 
 def trained_model(spark: SparkSession, data_dir: str, tuned: bool = False) -> SegmentedModel:
     """The saved model for this input, fitted and saved first if there is none."""
     root = model_root(spark, _history_path(data_dir), TUNED if tuned else SEGMENTED)
+    key = (id(spark.sparkContext), root)
+    if key in _LOADED and is_saved(spark, root):
+        return _LOADED[key]
     if is_saved(spark, root):
-        return SegmentedModel.load(spark, root)
+        _LOADED[key] = SegmentedModel.load(spark, root)
+        return _LOADED[key]
     return fit_and_save(spark, data_dir, tuned)[0]
 
 

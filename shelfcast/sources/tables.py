@@ -16,9 +16,24 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer partitions than cores.
+
+    A table stored as one unsplittable row group is read by one task; every
+    later stage would then run on one core. Large inputs already have many
+    partitions and pass through unchanged, so this never adds a shuffle at
+    scale. Filters and column pruning still reach the scan below it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(table_path(data_dir, name))
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    return spread(df)
 
 
 def sales_history(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
