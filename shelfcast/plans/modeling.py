@@ -350,7 +350,8 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(usable(S.sentinel_column)).alias("mean_visibility"),
         F.avg(usable("Item_Weight")).alias("mean_weight"),
         F.avg(S.label).alias("mean_sales"),
-        F.avg((F.col("Outlet_Type") == F.lit("Grocery Store")).cast("double")).alias("grocery_share"),
+        F.avg(F.coalesce((F.col("Outlet_Type") == F.lit("Grocery Store")).cast("double"), F.lit(0.0)))
+        .alias("grocery_share"),
     )
     types = assigned.groupBy(SG.SEGMENT, "Outlet_Type").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy(SG.SEGMENT).orderBy(F.col("n").desc(), F.col("Outlet_Type"))

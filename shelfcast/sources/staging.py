@@ -28,7 +28,10 @@ CSV_WRITE_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
 }
-CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# On reading, an unquoted empty field is NULL and a quoted one is empty text;
+# the null token is set to a character that never occurs so the two differ.
+CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+                    "nullValue": "\u0000", "emptyValue": ""}
 
 
 def _fs(spark: SparkSession, path: str):
