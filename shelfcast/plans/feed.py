@@ -99,3 +99,54 @@ def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         f"stack({len(cols)}, {parts}) as (column_name, history_mean, history_std, feed_mean, feed_std)")
     shift = F.when(F.col("history_std") != 0, (F.col("feed_mean") - F.col("history_mean")) / F.col("history_std"))
     return out.withColumn("shift", shift)
+
+
+def feed_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of scored feed rows per segment beside the training share."""
+    from pyspark.sql import Window
+
+    from shelfcast.plans.modeling import trained_model
+
+    model = trained_model(spark, data_dir)
+    records = FD.feed_records(feed_messages(spark, data_dir), S)
+    segments = model.assign(model.featurize(records, ("message_id",)))
+    feed = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("feed_rows"))
+    trained = model.manifest(spark).select("segment", "train_rows")
+    everything = Window.partitionBy()  # over at most k rows
+    return (trained.join(feed, "segment", "left")
+            .select("segment", F.coalesce(F.col("feed_rows"), F.lit(0)).alias("feed_rows"), "train_rows")
+            .withColumn("feed_share", F.col("feed_rows") / F.sum("feed_rows").over(everything))
+            .withColumn("train_share", F.col("train_rows") / F.sum("train_rows").over(everything))
+            .select("segment", "feed_rows", "feed_share", "train_rows", "train_share"))
+
+
+def late_messages(messages: DataFrame, block_size: int = 100_000) -> DataFrame:
+    """Per partition: messages published before some earlier-offset message, and the largest lag.
+
+    The running maximum of publish times is computed in offset blocks: a
+    small per-block maximum gives each block the maximum of all earlier
+    blocks, and a window inside each block (at most ``block_size`` rows)
+    finishes the prefix. No partition of the feed is ever one window.
+    """
+    from pyspark.sql import Window
+
+    t = F.unix_micros(F.col("published_at"))
+    m = messages.select("topic_partition", "partition_offset", t.alias("_t"),
+                        F.floor(F.col("partition_offset") / block_size).alias("_block"))
+    per_block = m.groupBy("topic_partition", "_block").agg(F.max("_t").alias("_bmax"))
+    before = Window.partitionBy("topic_partition").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_block.select("topic_partition", "_block", F.max("_bmax").over(before).alias("_prev_blocks"))
+    inside = (Window.partitionBy("topic_partition", "_block").orderBy("partition_offset")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    running = m.withColumn("_prev_rows", F.max("_t").over(inside)).join(prefix, ["topic_partition", "_block"])
+    earlier = F.greatest(F.col("_prev_rows"), F.col("_prev_blocks"))
+    lag = F.when(F.col("_t") < earlier, (earlier - F.col("_t")) / 1e6)
+    return running.groupBy("topic_partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(lag).alias("late_messages"),
+        F.max(lag).alias("max_lag_seconds"))
+
+
+def feed_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-order publish times per feed partition."""
+    return late_messages(feed_messages(spark, data_dir))

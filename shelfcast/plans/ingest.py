@@ -206,16 +206,32 @@ def staging_export_csv(spark: SparkSession, data_dir: str, batch_id: int | None
     return read_csv(spark, result.export_path, schema)
 
 
-def publish_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line, stripped, as one keyless message; written in line order per file."""
-    lines = batch_lines(spark, data_dir)
+def stripped_messages(lines: DataFrame) -> DataFrame:
+    """Each line as one keyless message: the line without surrounding white space, UTF-8 encoded."""
     edge = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
-    messages = lines.select("file_id", "line_no",
-                            F.encode(F.regexp_replace(F.col("line"), edge, ""), "UTF-8").alias("payload"))
+    return lines.select("file_id", "line_no",
+                        F.encode(F.regexp_replace(F.col("line"), edge, ""), "UTF-8").alias("payload"),
+                        F.lit(None).cast("binary").alias("key"))
+
+
+def publish(messages: DataFrame, place: str | None = None, kafka: dict | None = None) -> None:
+    """Write messages in line order per file: to a Kafka topic, or to a Parquet feed folder.
+
+    Rows of one file go to one task, sorted by line number, so a file's
+    messages keep their order; files need no order among themselves.
+    """
+    ordered = messages.repartition("file_id").sortWithinPartitions("file_id", "line_no")
+    if kafka:
+        ordered.select(F.col("key"), F.col("payload").alias("value")).write.format("kafka") \
+            .options(**kafka).save()
+    else:
+        ordered.write.mode("errorifexists").parquet(place)
+
+
+def publish_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every file, stripped, replayed as one keyless message each."""
     place = area(spark, "feed_out", run_stamp())
-    (messages.withColumn("key", F.lit(None).cast("binary"))
-     .repartition("file_id").sortWithinPartitions("file_id", "line_no")
-     .write.mode("errorifexists").parquet(place))
+    publish(stripped_messages(batch_lines(spark, data_dir)), place)
     return spark.read.parquet(place).select("file_id", "line_no", "payload")
 
 

@@ -378,3 +378,19 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumnRenamed(SG.SEGMENT, "segment_after")
     return before.join(after, KEY, "inner").select(
         KEY, "segment_before", "segment_after", "prediction_before", "prediction_after")
+
+
+def holdout_by_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error per outlet: rows, mean absolute error, R², mean actual and predicted."""
+    _, scored = _holdout_scored(spark, data_dir)
+    y, p = F.col(S.label), F.col("predicted")
+    agg = scored.groupBy(S.outlet_id).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(y - p)).alias("mae"),
+        F.sum((y - p) * (y - p)).alias("sse"),
+        (F.var_pop(y) * F.count(F.lit(1))).alias("sst"),
+        F.avg(y).alias("mean_actual"),
+        F.avg(p).alias("mean_predicted"),
+    )
+    return agg.select(S.outlet_id, "n", "mae", R.r2_expr(F.col("n"), F.col("sse"), F.col("sst")).alias("r2"),
+                      "mean_actual", "mean_predicted")

@@ -24,16 +24,20 @@ def spread(df: DataFrame) -> DataFrame:
     partitions and pass through unchanged, so this never adds a shuffle at
     scale. Filters and column pruning still reach the scan below it.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the RDD layer keep the scan as it is.
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None,
+               spread_scan: bool = True) -> DataFrame:
     df = spark.read.parquet(table_path(data_dir, name))
     df = df.select(*columns) if columns else df
-    return spread(df)
+    return spread(df) if spread_scan else df
 
 
 def sales_history(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -42,8 +46,8 @@ def sales_history(spark: SparkSession, data_dir: str, columns: list[str] | None
 
 
 def batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listing of incoming CSV files: one row per file."""
-    return read_table(spark, data_dir, "batch_files")
+    """Listing of incoming CSV files: one row per file (metadata, not spread)."""
+    return read_table(spark, data_dir, "batch_files", spread_scan=False)
 
 
 def batch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,5 +66,5 @@ def form_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The file contract, one row per column."""
-    return read_table(spark, data_dir, "file_contract")
+    """The file contract, one row per column (fixed and tiny, not spread)."""
+    return read_table(spark, data_dir, "file_contract", spread_scan=False)

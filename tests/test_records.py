@@ -41,3 +41,21 @@ def test_quality_profile_counts(spark):
     assert got["s"] == (4, 0, 0, 0, 2, 3)
     assert got["d"] == (4, 1, 1, 1, 0, 3)
     assert got["i"] == (4, 1, 0, 2, 0, 2)
+
+
+def test_late_messages_match_brute_force(spark):
+    from datetime import datetime, timedelta
+
+    from shelfcast.plans.feed import late_messages
+
+    base = datetime(2024, 1, 1)
+    seconds = {0: [0, 10, 5, 20, 20, 15, 30, 1], 1: [3, 2, 1, 50]}
+    rows = [(p, off, base + timedelta(seconds=s)) for p, ts in seconds.items() for off, s in enumerate(ts)]
+    df = spark.createDataFrame(rows, "topic_partition int, partition_offset long, published_at timestamp")
+    got = {r["topic_partition"]: (r["messages"], r["late_messages"], r["max_lag_seconds"])
+           for r in late_messages(df, block_size=3).collect()}
+    want = {}
+    for p, ts in seconds.items():
+        lags = [max(ts[:i]) - t for i, t in enumerate(ts) if i and t < max(ts[:i])]
+        want[p] = (len(ts), len(lags), float(max(lags)) if lags else None)
+    assert got == want
