@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the end of the line
-# lies outside any quoted field.
-_COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Separator used while splitting: commas outside quotes become this character.
+_FIELD_MARK = "\u0001"
 
 # Strict decimal: optional sign, digits with at most one point, optional exponent.
 _DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -26,17 +25,23 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 def strip_one_cr(line: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
-
-
-def raw_fields(line: Column) -> Column:
-    """Fields of a CSV line, split outside quotes, quotes still in place."""
-    return F.split(line, _COMMA_OUTSIDE_QUOTES, -1)
+    # \z is the very end of the text; $ would also match before a final \r.
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def csv_fields(line: Column) -> Column:
-    """Fields of a CSV line with quote characters removed."""
-    return F.transform(raw_fields(line), lambda x: F.regexp_replace(x, '"', ""))
+    """Fields of a CSV line: split on commas outside double quotes, quotes removed.
+
+    Reading left to right, the text between quote characters alternates
+    between outside and inside a quoted section (an unclosed quote runs to
+    the end of the line). Splitting on the quote character gives those
+    pieces; commas in the outside pieces are the separators. Linear in the
+    line length.
+    """
+    pieces = F.split(line, '"', -1)
+    marked = F.transform(pieces, lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(","), F.lit(_FIELD_MARK)))
+                         .otherwise(p))
+    return F.split(F.array_join(marked, ""), _FIELD_MARK, -1)
 
 
 def has_open_quote(line: Column) -> Column:

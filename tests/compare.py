@@ -11,7 +11,7 @@ TABLES = ("sales_history", "batch_files", "batch_lines", "feed_messages", "form_
 
 SPARK_TO_DUCK = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR",
                  "boolean": "BOOLEAN", "date": "DATE", "timestamp": "TIMESTAMP WITH TIME ZONE",
-                 "binary": "BLOB"}
+                 "binary": "BLOB", "array<string>": "VARCHAR[]", "array<double>": "DOUBLE[]"}
 
 
 def duck(data_dir: str, sql: str):

@@ -29,3 +29,15 @@ def test_strict_numbers(spark):
     assert d[6] == 1000.0 and d[7] == -0.5 and d[8] != d[8] and d[9] == float("inf")
     assert d[10] == float("-inf") and d[11] is None and d[12] == 1999.0 and d[16] == 12.0
     assert i[12] is None and i[13] == 1999 and i[14] == 7 and i[15] is None and i[1] == 2
+
+
+def test_one_trailing_carriage_return_is_removed(spark):
+    df = spark.createDataFrame([("a\r",), ("a\r\r",), ("a\rb",), ("a",)], "line string")
+    got = [r[0] for r in df.select(TX.strip_one_cr(F.col("line"))).collect()]
+    assert got == ["a", "a\r", "a\rb", "a"]
+
+
+def test_unclosed_quote_runs_to_the_end_of_the_line(spark):
+    df = spark.createDataFrame([('a,"b,c',), ('"x",y,"z,w"',)], "line string")
+    got = [r[0] for r in df.select(TX.csv_fields(F.col("line"))).collect()]
+    assert got == [["a", "b,c"], ["x", "y", "z,w"]]
