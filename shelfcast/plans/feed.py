@@ -58,9 +58,9 @@ def unseen_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per categorical: feed rows, NULLs, values outside the vocabulary and the top offender."""
     vocab = FE.vocabulary(fitted_features(spark, data_dir), S)
     feed = cleaned_feed(spark, data_dir)
-    stacked = ", ".join(f"'{c}', `{c}`, `{c}` IN ({', '.join(_sql_str(v) for v in vocab[c]) or 'NULL'})"
-                        for c in S.categorical)
-    pairs = feed.selectExpr(f"stack({len(S.categorical)}, {stacked}) as (column_name, value, known)")
+    pairs = feed.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.col(c).isin(*vocab[c]).alias("known"))
+        for c in S.categorical])))
     unseen = F.col("value").isNotNull() & ~F.coalesce(F.col("known"), F.lit(False))
     per_value = (pairs.groupBy("column_name", "value")
                  .agg(F.count(F.lit(1)).alias("n"), F.first(unseen).alias("unseen")))
@@ -76,10 +76,6 @@ def unseen_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:
                           (F.col("unseen_rows") / F.col("rows")).alias("unseen_share"), "top_unseen")
 
 
-def _sql_str(v: str) -> str:
-    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed versus history means and spreads of the continuous features, in one pass."""
     cols = list(S.scaled)
