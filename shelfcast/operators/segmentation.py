@@ -69,6 +69,17 @@ def select_k(vectors: DataFrame, ks: tuple[int, ...] = (2, 3, 4), seed: int = 1)
     return scored
 
 
+def fitted_centres(spark, model: KMeansModel) -> DataFrame:
+    """One row per centre of a fresh fit: segment, centre and the rows nearest to it.
+
+    The sizes come from the fit's own summary (its last assignment of the
+    fitting rows), so no further pass over the data is needed.
+    """
+    rows = [(i, [float(x) for x in c], int(n))
+            for i, (c, n) in enumerate(zip(model.clusterCenters(), model.summary.clusterSizes))]
+    return spark.createDataFrame(rows, "segment int, center array<double>, size bigint")
+
+
 def centres_table(model: KMeansModel, assigned: DataFrame) -> DataFrame:
     """One row per centre: segment, centre coordinates and rows nearest to it."""
     spark = assigned.sparkSession

@@ -21,7 +21,7 @@ from shelfcast.operators import regression as R
 from shelfcast.operators import segmentation as SG
 from shelfcast.operators.records import test_flag
 from shelfcast.plans.segmented import SegmentedModel, data_fingerprint, is_saved, model_root, train_segmented
-from shelfcast.session import area, new_run_area
+from shelfcast.session import area, durable, new_run_area
 from shelfcast.sources.tables import sales_history, table_path
 from shelfcast.spec import RETAIL
 
@@ -162,21 +162,24 @@ def assemble_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.with_feature_array(model.transform(fitting_rows(spark, data_dir)).select(KEY, FE.FEATURES))
 
 
+def _fitting_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature vectors of the fitting rows, written once for the iterative fits."""
+    model = fitted_features(spark, data_dir)
+    return durable(model.transform(fitting_rows(spark, data_dir)).select(KEY, FE.FEATURES))
+
+
 def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Centres of a k-means fit on the fitting rows' vectors, with their sizes."""
-    model = fitted_features(spark, data_dir)
-    vectors = model.transform(fitting_rows(spark, data_dir)).select(KEY, FE.FEATURES)
-    km = SG.fit_kmeans(vectors, k)
-    return SG.centres_table(km, SG.assign(km, vectors))
+    vectors = _fitting_vectors(spark, data_dir)
+    try:
+        return SG.fitted_centres(spark, SG.fit_kmeans(vectors, k))
+    finally:
+        vectors.unpersist()
 
 
 def select_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette of k = 2, 3, 4 on the fitting rows; the best marked (ties to larger k)."""
-    from pyspark import StorageLevel
-
-    model = fitted_features(spark, data_dir)
-    vectors = model.transform(fitting_rows(spark, data_dir)).select(KEY, FE.FEATURES) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = _fitting_vectors(spark, data_dir)
     try:
         choices = SG.select_k(vectors, (2, 3, 4))
     finally:

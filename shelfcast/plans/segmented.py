@@ -41,12 +41,9 @@ from shelfcast.operators import features as FE
 from shelfcast.operators import regression as R
 from shelfcast.operators import segmentation as SG
 from shelfcast.operators.records import fold_of, test_flag
-from shelfcast.session import area
+from shelfcast.session import area, durable
 from shelfcast.spec import RETAIL, RecordSpec
 
-FAMILIES = (R.FOREST, R.BOOSTED)
-
-
 @dataclass
 class SegmentEntry:
     segment: int
@@ -241,9 +238,9 @@ def train_segmented(labelled: DataFrame, spec: RecordSpec = RETAIL, ks: tuple[in
     train_rows, test_rows = prepare_split(labelled, spec, split_seed, with_folds=tuned)
     features = FE.fit_features(train_rows, spec)
     cols = [spec.key, spec.label, FE.FEATURES] + (["fold"] if tuned else [])
-    train_f = features.transform(train_rows).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-    test_f = features.transform(test_rows).select(spec.key, spec.label, FE.FEATURES) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    # Every fit below passes over these rows many times: write them once.
+    train_f = durable(features.transform(train_rows).select(*cols))
+    test_f = durable(features.transform(test_rows).select(spec.key, spec.label, FE.FEATURES))
     try:
         choices = SG.select_k(train_f, ks, seed)
         chosen = next(c for c in choices if c.chosen)

@@ -13,7 +13,8 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DIR_CONF = "spark.shelfcast.dir"
 
@@ -41,6 +42,16 @@ def _checkpoint_parent(path: str | None) -> str | None:
     return os.path.dirname(path.rstrip("/")) if path else None
 
 
+def durable(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and keep it cached.
+
+    The lineage is cut: a lost executor's partitions are read back from the
+    checkpoint instead of being recomputed from the start of the job.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def area(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder."""
     return "/".join([shared_dir(spark), *parts])

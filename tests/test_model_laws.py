@@ -105,3 +105,14 @@ def test_silhouette_matches_brute_force(spark):
                 for o in {t for _, t in pts} if o != s)
         scores.append((b - a) / max(a, b))
     assert abs(SG.silhouette(df) - sum(scores) / len(scores)) < 1e-9
+
+
+def test_both_candidates_beat_the_training_mean(spark, model):
+    for r in model.manifest(spark).collect():
+        assert r["forest_r2"] > 0 and r["boosted_r2"] > 0
+
+
+def test_reference_year_travels_with_the_model(spark, sf001, model, tmp_path):
+    place = str(tmp_path / "spec-model")
+    model.save(spark, place)
+    assert SegmentedModel.load(spark, place).spec.as_of_year == 2013
