@@ -116,3 +116,23 @@ def test_reference_year_travels_with_the_model(spark, sf001, model, tmp_path):
     place = str(tmp_path / "spec-model")
     model.save(spark, place)
     assert SegmentedModel.load(spark, place).spec.as_of_year == 2013
+
+
+def test_segment_outputs_equal_batch_scores_on_test_rows(spark, sf001, model):
+    parts = modeling.union_segment_outputs(spark, sf001)
+    test_rows = modeling._test_rows(spark, sf001)
+    batch = model.score(test_rows, keep=("record_id",))
+    a = sorted(tuple(r) for r in parts.select("record_id", "segment", "Item_Outlet_Sales").collect())
+    b = sorted(tuple(r) for r in batch.select("record_id", "segment", "Item_Outlet_Sales").collect())
+    assert a == b
+
+
+def test_holdout_r2_equals_the_recorded_selection_score(spark, sf001, model):
+    recorded = {r["segment"]: r["score"] for r in model.manifest(spark).collect()}
+    rows = modeling.holdout_evaluation(spark, sf001).collect()
+    per_segment = [r for r in rows if r["segment"] is not None]
+    overall = [r for r in rows if r["segment"] is None][0]
+    assert sum(r["n"] for r in per_segment) == overall["n"]
+    for r in per_segment:
+        assert abs(r["r2"] - recorded[r["segment"]]) < 1e-9
+        assert r["mae"] >= 0
