@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -59,11 +60,17 @@ def silhouette_of_fit(model: KMeansModel, vectors: DataFrame, features: str = "f
 
 
 def select_k(vectors: DataFrame, ks: tuple[int, ...] = (2, 3, 4), seed: int = 1) -> list[KChoice]:
-    """Fit each k, score its assignment, and mark the best (ties to the larger k)."""
-    scored = []
-    for k in ks:
+    """Fit each k, score its assignment, and mark the best (ties to the larger k).
+
+    The candidate fits are independent distributed jobs, so they run
+    concurrently from a small thread pool.
+    """
+    def one(k: int) -> KChoice:
         model = fit_kmeans(vectors, k, seed)
-        scored.append(KChoice(k, silhouette_of_fit(model, vectors), False, model))
+        return KChoice(k, silhouette_of_fit(model, vectors), False, model)
+
+    with ThreadPoolExecutor(max(len(ks), 1)) as pool:
+        scored = list(pool.map(one, ks))
     best = max(scored, key=lambda c: (c.silhouette if c.silhouette is not None else float("-inf"), c.k))
     best.chosen = True
     return scored
