@@ -34,16 +34,19 @@ def test_sentinel_recode_prefix_override_ordinal(spark):
 
 
 def test_round_half_even_uses_the_exact_value(spark):
-    values = [2.00015, 1.03125, 1.03135, 0.00005, -2.00025, float("nan"), None, 6277.3565]
-    df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = [r[0] for r in df.select(round_half_even(F.col("x"), 4)).collect()]
-    for v, g in zip(values, got):
-        if v is None:
-            assert g is None
-        elif math.isnan(v):
-            assert math.isnan(g)
-        else:
-            assert g == round(v, 4)
-    # rounding twice equals rounding once
-    twice = df.select(round_half_even(round_half_even(F.col("x"), 4), 4).alias("y")).collect()
-    assert [r[0] for r in twice][:5] == got[:5]
+    import random
+
+    rnd = random.Random(11)
+    values = [2.00015, 1.03125, -1.03125, 1.03135, 0.00005, -0.00005, -2.00025, 6277.3565, -0.0, 0.5, 2.5,
+              1e-320, 5e11, 1e15]
+    values += [rnd.uniform(-1e5, 1e5) for _ in range(5000)]
+    values += [round(rnd.uniform(0, 2e4), rnd.choice([4, 5, 6])) for _ in range(5000)]
+    values += [rnd.randrange(0, 10 ** 9) / 2 ** rnd.randrange(1, 20) for _ in range(5000)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)] + [(-1, None), (-2, float("nan"))],
+                               "i long, x double")
+    got = {r[0]: r[1] for r in df.select("i", round_half_even(F.col("x"), 4)).collect()}
+    assert got[-1] is None and math.isnan(got[-2])
+    for i, v in enumerate(values):
+        assert got[i] == round(v, 4) and math.copysign(1, got[i]) == math.copysign(1, round(v, 4)), v
+    twice = df.select("i", round_half_even(round_half_even(F.col("x"), 4), 4).alias("y")).collect()
+    assert all(r["y"] == got[r["i"]] for r in twice if r["i"] >= 0)

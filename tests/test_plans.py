@@ -32,3 +32,10 @@ def test_batch_scoring_has_no_join_and_no_python(spark, sf001):
     text = plan(modeling.score_batch(spark, sf001))
     assert "Join" not in text
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+def test_request_scoring_stays_in_the_jvm(spark, sf001):
+    from shelfcast.plans import requests
+
+    text = plan(requests.score_requests(spark, sf001))
+    assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
