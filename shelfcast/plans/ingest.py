@@ -113,8 +113,11 @@ def write_quarantine(lines: DataFrame, verdicts: DataFrame, root: str, run_id: s
                 .select("file_name").collect()]
     if not rejected:
         return None, []
-    V.quarantine_rows(lines, verdicts, run_id).write.mode("append").partitionBy("run_id").parquet(root)
-    return f"{root}/run_id={run_id}", rejected
+    # Each run writes its own partition folder once; a run name used before is an
+    # error rather than a second copy of its rows.
+    place = f"{root}/run_id={run_id}"
+    V.quarantine_rows(lines, verdicts, run_id).drop("run_id").write.mode("errorifexists").parquet(place)
+    return place, rejected
 
 
 # -- jobs over the batch tables -------------------------------------------------------
