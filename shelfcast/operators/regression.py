@@ -104,6 +104,7 @@ def cross_validate(estimator: Estimator, param_maps: list[dict], train: DataFram
 
 
 def tune_forest(train: DataFrame, label: str, seed: int = 1, fold_col: str = "fold"):
+    """Cross-validate the forest grid (trees x depth); returns the refitted best model and every point's score."""
     est = forest(label, seed)
     maps = [{est.numTrees: t, est.maxDepth: d} for t, d in FOREST_GRID]
     best, metrics = cross_validate(est, maps, train, label, fold_col)
@@ -111,6 +112,7 @@ def tune_forest(train: DataFrame, label: str, seed: int = 1, fold_col: str = "fo
 
 
 def tune_boosted(train: DataFrame, label: str, seed: int = 1, fold_col: str = "fold"):
+    """Cross-validate the boosted grid (depth x rounds); returns the refitted best model and every point's score."""
     est = boosted(label, seed, max_depth=6, rounds=100)
     maps = [{est.maxDepth: d, est.maxIter: r} for d, r in BOOSTED_GRID]
     best, metrics = cross_validate(est, maps, train, label, fold_col)

@@ -36,6 +36,7 @@ def stream_decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed records (headers and id-less lines dropped), cleaned like history rows."""
     return clean_records(FD.feed_records(feed_messages(spark, data_dir), S), S, keep=("message_id",))
 
 

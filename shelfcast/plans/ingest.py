@@ -30,6 +30,7 @@ PREDICTION_COLUMNS = [S.item_id, S.outlet_id, S.label]
 
 
 def staged_schema(contract: FileContract) -> T.StructType:
+    """Schema of staged rows: file id, line number and the contract's typed columns."""
     types = {"string": T.StringType(), "double": T.DoubleType(), "int": T.IntegerType()}
     return T.StructType([T.StructField("file_id", T.LongType()), T.StructField("line_no", T.IntegerType())]
                         + [T.StructField(n, types[t]) for n, t in contract.columns])
@@ -51,6 +52,7 @@ class BatchInput:
 
 
 def batch_input(spark: SparkSession, data_dir: str) -> BatchInput:
+    """The file listing, the files' lines and the contract, read from a data folder."""
     return BatchInput(batch_files(spark, data_dir), batch_lines(spark, data_dir),
                       load_contract(file_contract(spark, data_dir)))
 
@@ -77,6 +79,7 @@ class IngestPlaces:
 
 
 def ingest_places(spark: SparkSession, data_dir: str) -> IngestPlaces:
+    """Staging, quarantine, export and verdict-log folders for one input, under the shared folder."""
     return IngestPlaces.under(area(spark, "ingest", data_fingerprint(spark, table_path(data_dir, "batch_lines"))))
 
 
@@ -128,21 +131,25 @@ def contract_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_name_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each file's whole name follows the contract's name rule."""
     inp = batch_input(spark, data_dir)
     return V.file_name_check(inp.manifest, inp.contract)
 
 
 def column_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field count of each non-empty file's header against the contract's column count."""
     inp = batch_input(spark, data_dir)
     return V.column_count_check(inp.lines, inp.contract)
 
 
 def all_null_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header columns with no value in any data row, per file with the contract's width."""
     inp = batch_input(spark, data_dir)
     return V.all_null_column_check(inp.lines, inp.contract)
 
 
 def load_failure_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data lines per file with more fields than the header or an open quote."""
     inp = batch_input(spark, data_dir)
     return V.load_failure_check(inp.lines)
 
@@ -156,6 +163,7 @@ def file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, lines and data rows per upload batch and outcome."""
     inp = batch_input(spark, data_dir)
     verdicts = V.file_verdicts(inp.manifest, inp.lines, inp.contract)
     return V.batch_summary(inp.manifest, inp.lines, verdicts).select(
@@ -163,11 +171,13 @@ def batch_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_batch_scan(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
+    """Each file of the listing with its size, line count and header."""
     inp = batch_input(spark, data_dir).only(batch_id)
     return V.file_scan(inp.manifest, inp.lines)
 
 
 def union_files_by_name(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
+    """Data rows of every loadable file as contract-column text, matched by header name."""
     inp = batch_input(spark, data_dir).only(batch_id)
     return V.union_files_by_name(inp.manifest, inp.lines, inp.contract)
 
@@ -249,6 +259,7 @@ def score_staged(model: SegmentedModel, staged: DataFrame) -> tuple[DataFrame, D
 
 
 def score_batch_files(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
+    """Validate, stage and score upload batches end to end; returns the scored rows."""
     inp = batch_input(spark, data_dir).only(batch_id)
     return score_ingested(spark, data_dir, inp, ingest_places(spark, data_dir))
 
@@ -283,6 +294,7 @@ def scoring_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile(model: SegmentedModel, staged: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Staged, scored and left-out rows per batch, from the model's vocabulary alone."""
     cleaned = clean_records(staged, model.spec, keep=("file_id",))
     reason, _ = FE.first_category_failure(model.vocabulary(), model.spec)
     per_file = cleaned.select("file_id", reason.alias("reason")).groupBy("file_id").agg(

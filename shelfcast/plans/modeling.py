@@ -131,6 +131,7 @@ def category_index_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_features(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """Feature stages fitted on every labelled history row."""
     return FE.fit_features(fitting_rows(spark, data_dir), S)
 
 

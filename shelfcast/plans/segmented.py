@@ -288,10 +288,12 @@ def data_fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def model_root(spark: SparkSession, history_path: str, variant: str) -> str:
+    """Where the model of one input and variant is saved, under the shared folder."""
     return area(spark, "models", variant, data_fingerprint(spark, history_path))
 
 
 def is_saved(spark: SparkSession, root: str) -> bool:
+    """Whether a complete model is saved at ``root`` (its spec, written last, is committed)."""
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(f"{root}/spec/_SUCCESS")
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)

@@ -20,6 +20,7 @@ DIR_CONF = "spark.shelfcast.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
+    """The shared folder every job writes under (see the module docstring)."""
     sc = spark.sparkContext
     configured = spark.conf.get(DIR_CONF, None)
     if configured:

@@ -38,6 +38,7 @@ class BatchFolders:
 
 
 def is_hidden(name: str) -> bool:
+    """Names Spark's file sources skip: those starting with '_' or '.'."""
     return name.startswith("_") or name.startswith(".")
 
 

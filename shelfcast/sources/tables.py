@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a named table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
@@ -35,6 +36,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None,
                spread_scan: bool = True) -> DataFrame:
+    """Read a table, keeping only ``columns`` when given, spread over the cores when tiny."""
     df = spark.read.parquet(table_path(data_dir, name))
     df = df.select(*columns) if columns else df
     return spread(df) if spread_scan else df
