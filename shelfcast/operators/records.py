@@ -72,9 +72,9 @@ def with_position(df: DataFrame, order: list[str], name: str = "pos") -> DataFra
     partition, and shifted by the row count of all earlier partitions. Only
     one count per partition reaches the driver.
     """
-    spark = df.sparkSession
-    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ranged = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    # No fixed partition count: adaptive execution sizes the range partitions and
+    # only ever merges neighbouring ranges, so partition order stays key order.
+    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id()))
     # Both the per-partition counts and the numbered rows come from one
