@@ -74,28 +74,33 @@ def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
                     "line"))
 
 
-def _read_whole_files(batches):
-    import pandas as pd
-    import pyarrow.fs as pafs
-
-    for pdf in batches:
-        rows = []
-        for path in pdf["path"]:
-            uri = "file://" + path[len("file:"):] if path.startswith("file:/") and not path.startswith("file:///") else path
-            fs, inner = pafs.FileSystem.from_uri(uri)
-            with fs.open_input_stream(inner) as f:
-                data = f.read()
-            parts = data.split(b"\n")
-            if data.endswith(b"\n"):
-                parts = parts[:-1]
-            rows.extend((path, i + 1, part.decode("utf-8", errors="replace")) for i, part in enumerate(parts))
-        yield pd.DataFrame(rows, columns=["path", "line_no", "line"])
-
-
 def hidden_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """(path, line_no, line) of files Spark's sources skip, one task per file."""
+    """(path, line_no, line) of files Spark's sources skip, one task per file.
+
+    The reader is defined here so that it travels to the workers by value and
+    needs nothing but pandas and pyarrow there.
+    """
     if not paths:
         return spark.createDataFrame([], LINE_SCHEMA)
+
+    def _read_whole_files(batches):
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        for pdf in batches:
+            rows = []
+            for path in pdf["path"]:
+                local = path.startswith("file:/") and not path.startswith("file:///")
+                uri = "file://" + path[len("file:"):] if local else path
+                fs, inner = pafs.FileSystem.from_uri(uri)
+                with fs.open_input_stream(inner) as f:
+                    data = f.read()
+                parts = data.split(b"\n")
+                if data.endswith(b"\n"):
+                    parts = parts[:-1]
+                rows.extend((path, i + 1, part.decode("utf-8", errors="replace")) for i, part in enumerate(parts))
+            yield pd.DataFrame(rows, columns=["path", "line_no", "line"])
+
     listing = spark.createDataFrame([(p,) for p in paths], "path string").repartition(len(paths))
     return listing.mapInPandas(_read_whole_files, LINE_SCHEMA)
 
