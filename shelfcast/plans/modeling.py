@@ -398,3 +398,17 @@ def holdout_by_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return agg.select(S.outlet_id, "n", "mae", R.r2_expr(F.col("n"), F.col("sse"), F.col("sst")).alias("r2"),
                       "mean_actual", "mean_predicted")
+
+
+def predicted_sales_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted sales of every scoreable history row, rolled up by item type and outlet type.
+
+    Item types are free text, so they are grouped after trimming and case
+    folding; the roll-up is one partial aggregation after scoring.
+    """
+    model = trained_model(spark, data_dir)
+    scored = model.score(sales_history(spark, data_dir), keep=(KEY, "Item_Type", "Outlet_Type"))
+    item_type = F.lower(F.regexp_replace(F.col("Item_Type"), r"(?U)^\s+|\s+$", ""))
+    return (scored.groupBy(item_type.alias("item_type"), F.col("Outlet_Type").alias("outlet_type"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum(S.label).alias("predicted_total"),
+                 F.avg(S.label).alias("predicted_mean")))

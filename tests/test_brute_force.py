@@ -99,3 +99,10 @@ def test_segment_mix_and_outlet_holdout(spark, sf001, model):
     overall = [r for r in modeling.holdout_evaluation(spark, sf001).collect() if r["segment"] is None][0]
     assert sum(r["n"] for r in per_outlet) == overall["n"]
     assert all(r["mae"] >= 0 for r in per_outlet)
+
+
+def test_predicted_sales_by_type_adds_up(spark, sf001, model):
+    rolled = modeling.predicted_sales_by_type(spark, sf001).collect()
+    scored = modeling.score_batch(spark, sf001).collect()
+    assert sum(r["rows"] for r in rolled) == len(scored)
+    assert close(sum(r["predicted_total"] for r in rolled), sum(r["Item_Outlet_Sales"] for r in scored), 1e-9)
