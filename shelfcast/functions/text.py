@@ -49,11 +49,6 @@ def has_open_quote(line: Column) -> Column:
     return ((F.length(line) - F.length(F.regexp_replace(line, '"', ""))) % 2) == 1
 
 
-def field_at(fields: Column, pos0: Column) -> Column:
-    """0-based field or NULL when out of range."""
-    return F.get(fields, pos0)
-
-
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing white space, Unicode white space included."""
     return F.regexp_replace(c, _EDGE_SPACE, "")

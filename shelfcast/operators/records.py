@@ -7,8 +7,6 @@ per-partition offsets instead of a single-partition window.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,9 +94,3 @@ def positional_zip(left: DataFrame, left_order: list[str], right: DataFrame,
                    right_order: list[str]) -> DataFrame:
     """Put two tables side by side by position; rows past the shorter side are lost."""
     return with_position(left, left_order).join(with_position(right, right_order), "pos", "inner")
-
-
-def union_all_by_name(parts: list[DataFrame]) -> DataFrame:
-    """Bag union of frames aligned by column name."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-

@@ -75,12 +75,6 @@ def champion(forest_r2: float | None, boosted_r2: float | None) -> tuple[str, fl
     return FOREST, forest_r2
 
 
-def champion_family(forest_r2: Column, boosted_r2: Column) -> Column:
-    """The champion rule as a column expression."""
-    both = (forest_r2.isNotNull() & ~F.isnan(forest_r2) & boosted_r2.isNotNull() & ~F.isnan(boosted_r2))
-    return F.when(both & (boosted_r2 > forest_r2), F.lit(BOOSTED)).otherwise(F.lit(FOREST))
-
-
 @dataclass
 class GridResult:
     params: tuple[int, int]

@@ -85,14 +85,3 @@ def fitted_centres(spark, model: KMeansModel) -> DataFrame:
     rows = [(i, [float(x) for x in c], int(n))
             for i, (c, n) in enumerate(zip(model.clusterCenters(), model.summary.clusterSizes))]
     return spark.createDataFrame(rows, "segment int, center array<double>, size bigint")
-
-
-def centres_table(model: KMeansModel, assigned: DataFrame) -> DataFrame:
-    """One row per centre: segment, centre coordinates and rows nearest to it."""
-    spark = assigned.sparkSession
-    centres = spark.createDataFrame(
-        [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
-        "segment int, center array<double>")
-    sizes = assigned.groupBy(SEGMENT).agg(F.count(F.lit(1)).alias("size"))
-    return centres.join(sizes, SEGMENT, "left").select(
-        SEGMENT, "center", F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("size"))

@@ -108,13 +108,6 @@ def load_failure_check(lines: DataFrame) -> DataFrame:
     return per_file.select("file_id", "bad_lines", (F.col("bad_lines") == 0).alias("load_ok"))
 
 
-def header_check(lines: DataFrame, contract: FileContract) -> DataFrame:
-    """Whether line 1 names exactly the contract's columns, in any order."""
-    expected = F.array(*[F.lit(n) for n in sorted(contract.names)])
-    return headers(lines).select(
-        "file_id", (F.array_sort(F.col("header_fields")) == expected).alias("header_ok"))
-
-
 def file_verdicts(manifest: DataFrame, lines: DataFrame, contract: FileContract,
                   tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """One verdict per file: accepted, or rejected with the first failed check."""
