@@ -12,6 +12,7 @@ from shelfcast.operators import features as FE
 from shelfcast.plans.modeling import fitted_features, fitting_rows
 from shelfcast.plans.segmented import data_fingerprint
 from shelfcast.session import area
+from shelfcast.sources.staging import new_version
 from shelfcast.sources.tables import feed_messages, table_path
 from shelfcast.spec import RETAIL
 
@@ -49,8 +50,9 @@ def category_index_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature stages fitted on the history, saved, reloaded and applied to the feed."""
-    place = area(spark, "feature_stages", data_fingerprint(spark, table_path(data_dir, "sales_history")))
-    fitted_features(spark, data_dir).write().overwrite().save(place)
+    root = area(spark, "feature_stages", data_fingerprint(spark, table_path(data_dir, "sales_history")))
+    place = new_version(root)
+    fitted_features(spark, data_dir).write().save(place)
     stages = PipelineModel.load(place)
     return FE.with_feature_array(stages.transform(cleaned_feed(spark, data_dir)).select("message_id", FE.FEATURES))
 

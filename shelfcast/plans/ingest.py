@@ -21,7 +21,7 @@ from shelfcast.plans.modeling import trained_model
 from shelfcast.plans.segmented import SegmentedModel, data_fingerprint
 from shelfcast.session import area, run_stamp
 from shelfcast.sources.contract import FileContract, contract_columns, load_contract
-from shelfcast.sources.staging import StagingTable, read_csv, write_csv
+from shelfcast.sources.staging import StagingTable, new_version, read_csv, write_csv
 from shelfcast.sources.tables import batch_files, batch_lines, file_contract, table_path
 from shelfcast.spec import RETAIL
 
@@ -269,7 +269,7 @@ def score_ingested(spark: SparkSession, data_dir: str, inp: BatchInput, places:
     model = trained_model(spark, data_dir)
     result = ingest(inp, places)
     scored, rejects = score_staged(model, result.staged)
-    rejects.write.mode("overwrite").parquet(f"{places.export}_rejects")
+    rejects.write.mode("errorifexists").parquet(new_version(f"{places.export}_rejects"))
     write_csv(scored.select(*PREDICTION_COLUMNS), f"{places.export}_predictions")
     return scored
 

@@ -22,6 +22,7 @@ from shelfcast.operators import segmentation as SG
 from shelfcast.operators.records import test_flag
 from shelfcast.plans.segmented import SegmentedModel, data_fingerprint, is_saved, model_root, train_segmented
 from shelfcast.session import area, durable, new_run_area
+from shelfcast.sources.staging import new_version
 from shelfcast.sources.tables import sales_history, table_path
 from shelfcast.spec import RETAIL
 
@@ -186,7 +187,8 @@ def select_k(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         vectors.unpersist()
     chosen = next(c for c in choices if c.chosen)
-    chosen.model.write().overwrite().save(area(spark, "segmenters", data_fingerprint(spark, _history_path(data_dir))))
+    segmenters = area(spark, "segmenters", data_fingerprint(spark, _history_path(data_dir)))
+    chosen.model.write().save(new_version(segmenters))
     return spark.createDataFrame([(c.k, c.silhouette, c.chosen) for c in choices],
                                  "k int, silhouette double, chosen boolean")
 

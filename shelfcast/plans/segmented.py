@@ -42,6 +42,7 @@ from shelfcast.operators import regression as R
 from shelfcast.operators import segmentation as SG
 from shelfcast.operators.records import fold_of, test_flag
 from shelfcast.session import area, durable
+from shelfcast.sources.staging import latest_version, new_version
 from shelfcast.spec import RETAIL, RecordSpec
 
 @dataclass
@@ -128,24 +129,32 @@ class SegmentedModel:
     def manifest(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.manifest_rows(), MANIFEST_SCHEMA)
 
-    def save(self, spark: SparkSession, root: str) -> None:
-        """Save every part under ``root``, replacing what was there."""
-        self.features.write().overwrite().save(f"{root}/features")
-        self.segmenter.write().overwrite().save(f"{root}/segmenter")
+    def save(self, spark: SparkSession, place: str) -> str:
+        """Save the model as the new current version at ``place``; returns its folder.
+
+        Saving again to the same place supersedes the earlier model for every
+        reader; earlier versions are left on disk, never deleted.
+        """
+        root = new_version(place)
+        self.features.write().save(f"{root}/features")
+        self.segmenter.write().save(f"{root}/segmenter")
         for seg, e in self.segments.items():
-            e.forest.write().overwrite().save(f"{root}/segments/{seg}/{R.FOREST}")
-            e.boosted.write().overwrite().save(f"{root}/segments/{seg}/{R.BOOSTED}")
-        self.manifest(spark).coalesce(1).write.mode("overwrite").parquet(f"{root}/manifest")
+            e.forest.write().save(f"{root}/segments/{seg}/{R.FOREST}")
+            e.boosted.write().save(f"{root}/segments/{seg}/{R.BOOSTED}")
+        self.manifest(spark).coalesce(1).write.parquet(f"{root}/manifest")
         spark.createDataFrame(self.k_scores, "k int, silhouette double, chosen boolean") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{root}/k_selection")
-        spark.createDataFrame(self.grid_scores, GRID_SCHEMA).coalesce(1) \
-            .write.mode("overwrite").parquet(f"{root}/tuning")
+            .coalesce(1).write.parquet(f"{root}/k_selection")
+        spark.createDataFrame(self.grid_scores, GRID_SCHEMA).coalesce(1).write.parquet(f"{root}/tuning")
         spark.createDataFrame([(json.dumps(asdict(self.spec)),)], "spec string") \
-            .coalesce(1).write.mode("overwrite").json(f"{root}/spec")
+            .coalesce(1).write.json(f"{root}/spec")
+        return root
 
     @classmethod
-    def load(cls, spark: SparkSession, root: str) -> "SegmentedModel":
-        """Load a saved model; only the manifest's segments are read."""
+    def load(cls, spark: SparkSession, place: str) -> "SegmentedModel":
+        """Load the current model saved at ``place``; only the manifest's segments are read."""
+        root = latest_version(spark, place, marker=SAVED_MARKER)
+        if root is None:
+            raise ValueError(f"no complete model saved at {place}")
         spec_row = spark.read.json(f"{root}/spec").collect()[0]
         spec = _spec_from_json(spec_row["spec"])
         features = PipelineModel.load(f"{root}/features")
@@ -168,6 +177,8 @@ class SegmentedModel:
         return cls(features, segmenter, segments, k_scores, spec, grid)
 
 
+# A model version is complete once its spec, written last, is committed.
+SAVED_MARKER = "spec/_SUCCESS"
 MANIFEST_SCHEMA = ("segment int, k int, family string, forest_r2 double, boosted_r2 double, "
                    "train_rows bigint, test_rows bigint, score double, tuning string")
 GRID_SCHEMA = "segment int, family string, p1 int, p2 int, cv_r2 double, chosen boolean"
@@ -292,8 +303,6 @@ def model_root(spark: SparkSession, history_path: str, variant: str) -> str:
     return area(spark, "models", variant, data_fingerprint(spark, history_path))
 
 
-def is_saved(spark: SparkSession, root: str) -> bool:
-    """Whether a complete model is saved at ``root`` (its spec, written last, is committed)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{root}/spec/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+def is_saved(spark: SparkSession, place: str) -> bool:
+    """Whether a complete model is saved at ``place`` (a version whose spec, written last, is committed)."""
+    return latest_version(spark, place, marker=SAVED_MARKER) is not None

@@ -40,6 +40,24 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def new_version(root: str, prefix: str = VERSION_PREFIX) -> str:
+    """A fresh, never reused version folder under ``root``."""
+    return f"{root.rstrip('/')}/{prefix}{run_stamp()}"
+
+
+def latest_version(spark: SparkSession, root: str, prefix: str = VERSION_PREFIX,
+                   marker: str = "_SUCCESS") -> str | None:
+    """The newest version folder under ``root`` whose ``marker`` is committed."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    committed = [s.getPath().toString() for s in fs.listStatus(p)
+                 if s.isDirectory() and s.getPath().getName().startswith(prefix)
+                 and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), marker))]
+    return max(committed, key=lambda x: x.rsplit("/", 1)[-1]) if committed else None
+
+
 class StagingTable:
     """A table replaced as a whole, one committed version at a time."""
 
@@ -48,22 +66,12 @@ class StagingTable:
 
     def replace(self, rows: DataFrame) -> str:
         """Write ``rows`` as the new current version; returns its path."""
-        path = f"{self.root}/{VERSION_PREFIX}{run_stamp()}"
+        path = new_version(self.root)
         rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
         return path
 
     def current_path(self) -> str | None:
-        fs, root = _fs(self.spark, self.root)
-        if not fs.exists(root):
-            return None
-        committed = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(VERSION_PREFIX):
-                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    committed.append(status.getPath().toString())
-        return max(committed) if committed else None
+        return latest_version(self.spark, self.root)
 
     def read(self) -> DataFrame:
         path = self.current_path()
@@ -72,12 +80,15 @@ class StagingTable:
         return self.spark.read.schema(self.schema).parquet(path)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a headed CSV dataset at ``path``, replacing what was there.
+def write_csv(rows: DataFrame, place: str) -> str:
+    """Write a headed CSV output as the new current version under ``place``.
 
-    An empty input still yields one header-only file.
+    Readers of ``place`` see the previous output replaced as a whole; older
+    versions stay on disk. An empty input still yields a header-only file.
+    Returns the version folder.
     """
-    rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    path = new_version(place)
+    rows.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
     spark = rows.sparkSession
     fs, p = _fs(spark, path)
     parts = [s for s in fs.listStatus(p) if s.getPath().getName().startswith("part-")]
@@ -85,8 +96,10 @@ def write_csv(rows: DataFrame, path: str) -> None:
         out = fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "part-00000-header.csv"))
         out.write(bytearray((",".join(rows.columns) + "\n").encode("utf-8")))
         out.close()
+    return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV dataset with the given column types."""
+def read_csv(spark: SparkSession, place: str, schema: T.StructType) -> DataFrame:
+    """Read the current version of a headed CSV output (or a CSV folder itself)."""
+    path = latest_version(spark, place) or place
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)

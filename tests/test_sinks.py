@@ -35,9 +35,16 @@ def test_csv_round_trip_keeps_values_exactly(spark, tmp_path):
         assert (math.isnan(x) and math.isnan(r["x"])) if isinstance(x, float) and math.isnan(x) else r["x"] == x
 
 
+def test_a_new_output_supersedes_the_previous_one(spark, tmp_path):
+    place = str(tmp_path / "out")
+    write_csv(spark.createDataFrame([(1, "a", 1.0)], SCHEMA), place)
+    write_csv(spark.createDataFrame([(2, "b", 2.0)], SCHEMA), place)
+    assert [tuple(r) for r in read_csv(spark, place, SCHEMA).collect()] == [(2, "b", 2.0)]
+
+
 def test_empty_csv_output_is_header_only(spark, tmp_path):
     path = str(tmp_path / "empty")
     write_csv(spark.createDataFrame([], SCHEMA), path)
-    text = "".join(p.read_text() for p in (tmp_path / "empty").glob("part-*"))
+    text = "".join(p.read_text() for p in (tmp_path / "empty").rglob("part-*"))
     assert text == "file_id,name,x\n"
     assert read_csv(spark, path, SCHEMA).count() == 0
