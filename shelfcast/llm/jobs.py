@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
+import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontamination, packing, quality, sharding, vector_search
+from shelfcast.llm import decontamination, html_text, language_model, packing, quality, sharding, similarity_join, token_counts, vector_search
 from shelfcast.sources.tables import table_path
 
 
@@ -53,7 +56,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     weights = quality.train(quality.examples(documents, _table(spark, data_dir, "labels")))
-    scored = quality.score(documents, weights)
+    scored = quality.score(documents, weights, keep=["doc_id"])
     return scored.select("doc_id", quality.in_fold().alias("held_out"), "score",
                          (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
 
@@ -78,3 +81,45 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector: ``query_id``, ``rank``, ``vec_id``, ``score``."""
     return vector_search.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: at least 90 % of their three-word runs in common.
+
+    Columns: ``doc_id``, ``n_shingles`` and ``component_id`` (the group's smallest ``doc_id``).
+    """
+    groups = similarity_join.similar_groups(_table(spark, data_dir, "documents"), n=3, percent=90)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document's number of tokens: ``doc_id``, ``n_tokens``.
+
+    ``vocabulary`` is a SentencePiece file whose pieces are listed by frequency; by
+    default ``piece_bpe_32k.model`` in the folder named by TOKENIZER_DIR.
+    """
+    model = sentencepiece.SentencePieceProcessor(
+        model_file=vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    usable = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    scores = token_counts.zipf_scores([model.id_to_piece(i) for i in usable])
+    return token_counts.with_token_counts(_table(spark, data_dir, "documents"), scores, keep=["doc_id"])
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's main text: ``page_id``, ``url``, ``text`` and its length ``n_chars``."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_text.with_main_text(pages, html_text.train(pages)).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's log10 probability under a language model and under word counts.
+
+    A seventh of the ids is held out from learning. ``tokenizer`` is a tokenizer file;
+    by default ``byte_bpe_50k.json`` in the folder named by TOKENIZER_DIR. Columns:
+    ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        code = file.read()
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = language_model.score_texts(_table(spark, data_dir, "documents"), ~held_out, code)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.words import hash_spans, mix, space_words
+from shelfcast.llm.words import hash_spans, mix, space_words, text_bytes
 
 #: Size of the weight table; its last entry is the bias.
 BUCKETS = 1 << 18
@@ -38,14 +38,6 @@ _SHAPE[128:] = 97
 _RUNS = np.isin(_SHAPE, [97, 65, 48])
 
 
-def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as one byte array with a blank after each, and the offsets of the texts in it."""
-    joined = [t.encode("utf-8", "replace") + b" " for t in texts.fill_null("").to_pylist()]
-    offsets = np.zeros(len(joined) + 1, dtype=np.int64)
-    np.cumsum([len(t) for t in joined], out=offsets[1:])
-    return np.frombuffer(b"".join(joined), dtype=np.uint8), offsets
-
-
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of all texts in a row, and the offsets at which each text's begin."""
     data, offsets = text_bytes(texts)
@@ -109,11 +101,11 @@ def train(labelled: DataFrame) -> np.ndarray:
     return np.sum(shares, axis=0, dtype=np.float32) if parts else np.zeros(BUCKETS, dtype=np.float32)
 
 
-def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
+def score(documents: DataFrame, weights: np.ndarray, keep: list[str] | None = None) -> DataFrame:
     """``documents`` with ``score`` (0 to 1; higher for better texts) from the column ``text``.
 
-    Null and empty texts get the score of the bias alone. A column named
-    ``score`` is replaced; all others pass through.
+    Null and empty texts get the score of the bias alone. Columns in ``keep``
+    pass through, by default all; one named ``score`` is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(weights)
 
@@ -126,9 +118,8 @@ def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
             logit = np.clip(mean * GAIN + table[-1], -35, 35)
             yield batch.drop_columns(["_text"]).append_column("score", pa.array(1 / (1 + np.exp(-logit))))
 
-    kept = documents.drop("score")
-    schema = kept.schema.add("score", "double")
-    return kept.withColumn("_text", F.col("text")).mapInArrow(apply, schema)
+    kept = (documents if keep is None else documents.select(*keep)).drop("score")
+    return documents.select(*kept.columns, F.col("text").alias("_text")).mapInArrow(apply, kept.schema.add("score", "double"))
 
 
 def in_fold(doc_id: str = "doc_id"):
