@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfcast.llm.attention import RANKS, STRIDE, WINDOW, AttentionModel, windows
+from shelfcast.llm.words import in_pieces
 from shelfcast.session import shared_dir
 
 #: Words whose counts are sent to the executors.
@@ -29,8 +30,8 @@ SAMPLE_TEXTS = 1500
 TRAINING_STEPS = 1000
 #: The end of a text among the words.
 END = b""
-#: Texts whose words are divided into subwords together, and texts scored at once.
-BATCH_TEXTS, SCORED_TEXTS = 4000, 400
+#: Text whose words are divided into subwords together, and the number of texts scored at once.
+PIECE_BYTES, SCORED_TEXTS = 1 << 23, 400
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -95,7 +96,7 @@ def model_scores(model: AttentionModel, ranks: np.ndarray, first: np.ndarray, en
 def count_words(texts: DataFrame) -> DataFrame:
     """``word`` (binary) and its number ``n`` over the column ``text``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches, "text", PIECE_BYTES):
             counts = Counter(chain.from_iterable(map(text_words, batch["text"].to_pylist())))
             yield pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
 
@@ -137,21 +138,19 @@ def score_texts(documents: DataFrame, is_training: Column, tokenizer: str) -> Da
         subwords, model = Subwords.__new__(Subwords), AttentionModel.__new__(AttentionModel)
         subwords.tokenizer, subwords.rank, subwords.given_rank, model.p = code, rank, given_rank, parameters
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            for at in range(0, batch.num_rows, BATCH_TEXTS):
-                part = batch.slice(at, BATCH_TEXTS)
-                texts = [text_words(t) for t in part["text"].to_pylist()]
-                ranks, first, end, log_p = subwords.sequences(texts)
-                for i in range(0, len(texts), SCORED_TEXTS):
-                    log_p[i:i + SCORED_TEXTS] += model_scores(model, ranks, first[i:i + SCORED_TEXTS], end[i:i + SCORED_TEXTS])
-                known = [np.fromiter((frequent.get(w, 0) for w in t), dtype=np.int64, count=len(t)) for t in texts]
-                base = [float(np.log10(c[c > 0] + 1.0).sum()) - len(c) * floor for c in known]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(range(row, row + len(texts)), pa.int64()), part["doc_id"], pa.array(map(len, texts), pa.int64()),
-                    pa.array([np.count_nonzero(c) for c in known], pa.int64()), pa.array(base), pa.array(log_p / np.log(10)),
-                    pa.array([[t[i] for i in np.flatnonzero(c == 0)] for t, c in zip(texts, known)], pa.list_(pa.binary())),
-                ], ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "others"])
-                row += len(texts)
+        for part in in_pieces(batches, "text", PIECE_BYTES):
+            texts = [text_words(t) for t in part["text"].to_pylist()]
+            ranks, first, end, log_p = subwords.sequences(texts)
+            for i in range(0, len(texts), SCORED_TEXTS):
+                log_p[i:i + SCORED_TEXTS] += model_scores(model, ranks, first[i:i + SCORED_TEXTS], end[i:i + SCORED_TEXTS])
+            known = [np.fromiter((frequent.get(w, 0) for w in t), dtype=np.int64, count=len(t)) for t in texts]
+            base = [float(np.log10(c[c > 0] + 1.0).sum()) - len(c) * floor for c in known]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(range(row, row + len(texts)), pa.int64()), part["doc_id"], pa.array(map(len, texts), pa.int64()),
+                pa.array([np.count_nonzero(c) for c in known], pa.int64()), pa.array(base), pa.array(log_p / np.log(10)),
+                pa.array([[t[i] for i in np.flatnonzero(c == 0)] for t, c in zip(texts, known)], pa.list_(pa.binary())),
+            ], ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "others"])
+            row += len(texts)
 
     schema = f"row long, doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double, others array<binary>"
     scored = documents.select("doc_id", "text").mapInArrow(score, schema).checkpoint()

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.words import hash_spans, mix, space_words, text_bytes
+from shelfcast.llm.words import hash_spans, in_pieces, mix, space_words, text_bytes
 
 #: Size of the weight table; its last entry is the bias.
 BUCKETS = 1 << 18
@@ -78,7 +78,7 @@ def follow_the_leader(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.
 
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     examples = []
-    for batch in batches:
+    for batch in in_pieces(batches):
         features, offsets = text_features(batch["text"])
         for a, b, label in zip(offsets, offsets[1:], batch["label"].to_pylist()):
             index, count = np.unique(features[a:b], return_counts=True)
@@ -111,7 +111,7 @@ def score(documents: DataFrame, weights: np.ndarray, keep: list[str] | None = No
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        for batch in batches:
+        for batch in in_pieces(batches, "_text"):
             features, offsets = text_features(batch["_text"])
             sums = np.concatenate([[0.0], np.cumsum(table[features], dtype=np.float64)])
             mean = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(1, np.diff(offsets))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.words import FOLD, hash_spans, mix, space_words, text_bytes
+from shelfcast.llm.words import FOLD, hash_spans, in_pieces, mix, space_words, text_bytes
 from shelfcast.session import shared_dir
 
 #: A band's sizes go up to so many times its smallest.
@@ -133,7 +133,7 @@ def common_places(documents: DataFrame, n: int) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, texts = np.zeros(PLACES, dtype=np.int32), 0
-        for batch in batches:
+        for batch in in_pieces(batches):
             total += np.bincount(np.concatenate(_text_sets(batch, n)).astype(np.int64) & (PLACES - 1), minlength=PLACES)
             texts += batch.num_rows
         yield pa.RecordBatch.from_pydict({"place": np.flatnonzero(total >= max(8, texts // COMMON))})
@@ -150,7 +150,7 @@ def sketches(documents: DataFrame, n: int, percent: int) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_common = np.unpackbits(common.value).astype(bool)
-        for batch in batches:
+        for batch in in_pieces(batches):
             sets = _text_sets(batch, n)
             keys = [segment_keys(s, percent, ~is_common[s.astype(np.int64) & (PLACES - 1)]).view(np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays([
@@ -218,7 +218,7 @@ def may_reach(percent: int) -> Column:
 def sets_of(documents: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     """``node, elements`` for each wanted ``node``, from the text of its ``holder``."""
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             sets = _text_sets(batch, n)
             yield pa.RecordBatch.from_arrays([
                 batch["node"], pa.array([_set_id(s) for s in sets], pa.int64()),

@@ -15,10 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.words import in_pieces
+
 #: What a vocabulary writes for the blank before a word.
 WORD_START = "▁"
 #: Score of a byte of a character that no piece holds; each such byte is one token.
 BYTE_SCORE = -20.0
+#: Text whose words are counted together; more shares more work and takes more memory.
+PIECE_BYTES = 1 << 24
 
 
 def zipf_scores(pieces: list[str]) -> dict[str, float]:
@@ -69,7 +73,7 @@ def with_token_counts(texts: DataFrame, scores: dict[str, float], keep: list[str
     kept = (texts if keep is None else texts.select(*keep)).drop("n_tokens")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches, "_text", PIECE_BYTES):
             words = [(text or "").split() for text in batch["_text"].to_pylist()]
             counts = count_tokens(set().union(*words), shared.value)
             total = pa.array([sum(map(counts.__getitem__, w)) for w in words], pa.int64())

@@ -6,8 +6,11 @@ case, so a word is the same sequence of bytes wherever it is compared.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,6 +83,18 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix((sums[end] - sums[start]) * _power_at(start, _DOWN, _INVERSE) + (end - start).astype(np.uint64))
 
 
+def in_pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of at most ``size`` bytes of text each, or one row."""
+    for batch in batches:
+        total = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < batch.num_rows:
+            before = total[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(total, before + size, side="right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts as one byte array with a blank after each, and the offsets of the texts in it."""
     joined = [t.encode("utf-8", "replace") + b" " for t in texts.fill_null("").to_pylist()]
