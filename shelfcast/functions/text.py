@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Separator used while splitting: commas outside quotes become this character.
-_FIELD_MARK = "\u0001"
+# Commas outside quotes become this character and a comma; the character itself gets a letter.
+_MARK = "\u0001"
+_ESCAPED = _MARK + "m"
 
 # Strict decimal: optional sign, digits with at most one point, optional exponent.
 _DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -38,10 +39,11 @@ def csv_fields(line: Column) -> Column:
     pieces; commas in the outside pieces are the separators. Linear in the
     line length.
     """
-    pieces = F.split(line, '"', -1)
-    marked = F.transform(pieces, lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(","), F.lit(_FIELD_MARK)))
+    pieces = F.split(F.replace(line, F.lit(_MARK), F.lit(_ESCAPED)), '"', -1)
+    marked = F.transform(pieces, lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(","), F.lit(_MARK + ",")))
                          .otherwise(p))
-    return F.split(F.array_join(marked, ""), _FIELD_MARK, -1)
+    fields = F.split(F.array_join(marked, ""), _MARK + ",", -1)
+    return F.transform(fields, lambda f: F.replace(f, F.lit(_ESCAPED), F.lit(_MARK)))
 
 
 def has_open_quote(line: Column) -> Column:

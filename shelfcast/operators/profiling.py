@@ -21,8 +21,12 @@ _BLANK_EDGE = r"(?U)^\s|\s$"
 
 
 def approx_distinct(c: Column) -> Column:
-    """Sketch-based distinct count of non-NULL values (exact strings)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K))
+    """Sketch-based distinct count of non-NULL values (exact strings).
+
+    Sketches skip the empty text, so it is counted apart.
+    """
+    has_empty = F.coalesce(F.max((c == "").cast("bigint")), F.lit(0))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K)) + has_empty
 
 
 def category_cardinality(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -103,9 +107,12 @@ def item_attribute_conflicts(df: DataFrame, spec: RecordSpec = RETAIL) -> DataFr
 def duplicate_records(df: DataFrame, key: str) -> DataFrame:
     """Keys loaded more than once, their copies, and whether all copies are equal.
 
-    Equality per column is checked with min, max and non-NULL counts, all
-    partial aggregates, so no row of a hot key is ever gathered in one place.
+    Keys are counted first, so only repeated records are compared. Equality
+    per column is checked with min, max and non-NULL counts, all partial
+    aggregates, so no row of a hot key is ever gathered in one place.
     """
+    repeated = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    df = df.join(repeated, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
     others = [c for c in df.columns if c != key]
     aggs = [F.count(F.lit(1)).alias("copies")]
     for i, c in enumerate(others):

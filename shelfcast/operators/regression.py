@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 FOREST = "forest"
 BOOSTED = "boosted"
 PREDICTION = "prediction"
+FOLDS = 3
 
 # Search grids, in the order that breaks ties (earlier point wins).
 FOREST_GRID: tuple[tuple[int, int], ...] = ((10, 5), (10, 10), (20, 5), (20, 10))  # (trees, depth)
@@ -92,25 +94,38 @@ def cross_validate(estimator: Estimator, param_maps: list[dict], train: DataFram
     cv = CrossValidator(estimator=estimator, estimatorParamMaps=param_maps,
                         evaluator=RegressionEvaluator(labelCol=label, predictionCol=PREDICTION,
                                                       metricName="r2"),
-                        numFolds=3, foldCol=fold_col, parallelism=parallelism)
+                        numFolds=FOLDS, foldCol=fold_col, parallelism=parallelism)
     fitted = cv.fit(train)
     return fitted.bestModel, [float(m) for m in fitted.avgMetrics]
 
 
-def tune_forest(train: DataFrame, label: str, seed: int = 1, fold_col: str = "fold"):
-    """Cross-validate the forest grid (trees x depth); returns the refitted best model and every point's score."""
+def tune_forest(train: DataFrame, label: str, seed: int = 1, fold_col: str = "fold") -> list[GridResult]:
+    """Cross-validated score of every forest grid point (trees x depth)."""
     est = forest(label, seed)
     maps = [{est.numTrees: t, est.maxDepth: d} for t, d in FOREST_GRID]
-    best, metrics = cross_validate(est, maps, train, label, fold_col)
-    return best, _grid(FOREST_GRID, metrics)
+    _, metrics = cross_validate(est, maps, train, label, fold_col)
+    return _grid(FOREST_GRID, metrics)
 
 
-def tune_boosted(train: DataFrame, label: str, seed: int = 1, fold_col: str = "fold"):
-    """Cross-validate the boosted grid (depth x rounds); returns the refitted best model and every point's score."""
-    est = boosted(label, seed, max_depth=6, rounds=100)
-    maps = [{est.maxDepth: d, est.maxIter: r} for d, r in BOOSTED_GRID]
-    best, metrics = cross_validate(est, maps, train, label, fold_col)
-    return best, _grid(BOOSTED_GRID, metrics)
+def tune_boosted(train: DataFrame, label: str, seed: int = 1, fold_col: str = "fold") -> list[GridResult]:
+    """Cross-validated score of every boosted grid point (depth x rounds).
+
+    A fit of fewer rounds is the beginning of a longer one, so each depth is
+    fitted once per fold, with the most rounds, and scored after each number of them.
+    """
+    depths = dict.fromkeys(d for d, _ in BOOSTED_GRID)
+    most = max(r for _, r in BOOSTED_GRID)
+
+    def errors(depth: int, fold: int) -> list[float]:
+        model = boosted(label, seed, depth, most).fit(train.where(F.col(fold_col) != fold))
+        held = train.where(F.col(fold_col) == fold)
+        spread = held.agg(F.var_pop(label)).first()[0]
+        return [1 - e / spread if spread else math.nan for e in model.evaluateEachIteration(held, "squared")]
+
+    with ThreadPoolExecutor(len(depths) * FOLDS) as pool:
+        jobs = {(d, f): pool.submit(errors, d, f) for d in depths for f in range(FOLDS)}
+        scores = {k: job.result() for k, job in jobs.items()}
+    return _grid(BOOSTED_GRID, [sum(scores[d, f][r - 1] for f in range(FOLDS)) / FOLDS for d, r in BOOSTED_GRID])
 
 
 def _grid(grid: tuple[tuple[int, int], ...], metrics: list[float]) -> list[GridResult]:

@@ -183,8 +183,12 @@ def accepted_rows(manifest: DataFrame, lines: DataFrame, verdicts: DataFrame,
 def quarantine_rows(lines: DataFrame, verdicts: DataFrame, run_id: str) -> DataFrame:
     """Every line of every rejected file with the file's reason; empty files give one row."""
     rejected = verdicts.where(F.col("status") == REJECTED).select("file_id", "file_name", "reason")
-    return (rejected.join(lines.select("file_id", "line_no", "line"), "file_id", "left")
-            .select(F.lit(run_id).alias("run_id"), "file_id", "file_name", "line_no", "line", "reason"))
+    # An inner join lets Spark split the lines of one huge file over tasks; a left join would not.
+    held = lines.select("file_id", "line_no", "line").join(rejected, "file_id")
+    empty = (rejected.join(lines.select("file_id").distinct(), "file_id", "left_anti")
+             .withColumns({"line_no": F.lit(None).cast("int"), "line": F.lit(None).cast("string")}))
+    return held.unionByName(empty).select(
+        F.lit(run_id).alias("run_id"), "file_id", "file_name", "line_no", "line", "reason")
 
 
 def batch_summary(manifest: DataFrame, lines: DataFrame, verdicts: DataFrame) -> DataFrame:

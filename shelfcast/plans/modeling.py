@@ -20,9 +20,10 @@ from shelfcast.operators import features as FE
 from shelfcast.operators import regression as R
 from shelfcast.operators import segmentation as SG
 from shelfcast.operators.records import test_flag
-from shelfcast.plans.segmented import SegmentedModel, data_fingerprint, is_saved, model_root, train_segmented
+from shelfcast.plans.segmented import (GRID_SCHEMA, SegmentedModel, data_fingerprint, is_saved, model_root, search_grid,
+                                       train_segmented)
 from shelfcast.session import area, durable, new_run_area
-from shelfcast.sources.staging import new_version
+from shelfcast.sources.staging import latest_version, new_version
 from shelfcast.sources.tables import sales_history, table_path
 from shelfcast.spec import RETAIL
 
@@ -48,7 +49,8 @@ def fit_and_save(spark: SparkSession, data_dir: str, tuned: bool = False) -> tup
     """Train on the labelled history and save under this input's model root."""
     history = sales_history(spark, data_dir)
     if tuned:
-        model = train_segmented(history, S, ks=(2,), tuned=True)
+        grid = [tuple(r) for family in (R.FOREST, R.BOOSTED) for r in searched_grid(spark, data_dir, family).collect()]
+        model = train_segmented(history, S, ks=(2,), grid=grid)
     else:
         model = train_segmented(history, S, ks=(2, 3, 4))
     root = model_root(spark, _history_path(data_dir), TUNED if tuned else SEGMENTED)
@@ -93,11 +95,19 @@ def _tuned_summary(spark: SparkSession, model: SegmentedModel) -> DataFrame:
         "boosted_rounds int, forest_r2 double, boosted_r2 double, train_rows bigint, test_rows bigint"))
 
 
+def searched_grid(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
+    """Scores of one family's grid for this input, searched once and then read back."""
+    root = model_root(spark, _history_path(data_dir), f"grid-{family}")
+    path = latest_version(spark, root)
+    if path is None:
+        path = new_version(root)
+        rows = search_grid(sales_history(spark, data_dir), family, S)
+        spark.createDataFrame(rows, GRID_SCHEMA).coalesce(1).write.parquet(path)
+    return spark.read.schema(GRID_SCHEMA).parquet(path)
+
+
 def _grid_table(spark: SparkSession, data_dir: str, family: str, p1: str, p2: str) -> DataFrame:
-    model = trained_model(spark, data_dir, tuned=True)
-    grid = spark.createDataFrame(model.grid_scores, "segment int, family string, p1 int, p2 int, "
-                                                    "cv_r2 double, chosen boolean")
-    return grid.where(F.col("family") == family).select(
+    return searched_grid(spark, data_dir, family).select(
         "segment", F.col("p1").alias(p1), F.col("p2").alias(p2), "cv_r2", "chosen")
 
 
@@ -372,7 +382,7 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the test rows before and after saving and reloading the model."""
-    model = trained_model(spark, data_dir)
+    model, _ = fit_and_save(spark, data_dir)
     place = new_run_area(spark, "roundtrip")
     model.save(spark, place)
     model.save(spark, place)  # saving twice to one place replaces the first save

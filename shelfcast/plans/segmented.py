@@ -209,46 +209,53 @@ def prepare_split(labelled: DataFrame, spec: RecordSpec = RETAIL, split_seed: in
 
 
 def _fit_segment(seg: int, train: DataFrame, test: DataFrame, label: str, seed: int,
-                 tuned: bool) -> SegmentEntry:
+                 grid: list[tuple]) -> SegmentEntry:
     tr = train.where(F.col(SG.SEGMENT) == seg).drop(SG.SEGMENT)
     te = test.where(F.col(SG.SEGMENT) == seg).drop(SG.SEGMENT)
-    tuning: dict = {}
-    grid: list[tuple] = []
-    if tuned:
-        with ThreadPoolExecutor(2) as pool:
-            f_job = pool.submit(R.tune_forest, tr, label, seed)
-            b_job = pool.submit(R.tune_boosted, tr, label, seed)
-            forest_model, f_grid = f_job.result()
-            boosted_model, b_grid = b_job.result()
-        for fam, res in ((R.FOREST, f_grid), (R.BOOSTED, b_grid)):
-            for g in res:
-                grid.append((seg, fam, g.params[0], g.params[1], g.cv_r2, g.chosen))
-                if g.chosen:
-                    tuning[fam] = list(g.params)
-    else:
-        with ThreadPoolExecutor(2) as pool:
-            f_job = pool.submit(R.forest(label, seed).fit, tr)
-            b_job = pool.submit(R.boosted(label, seed).fit, tr)
-            forest_model, boosted_model = f_job.result(), b_job.result()
+    tuning = {g[1]: [g[2], g[3]] for g in grid if g[0] == seg and g[5]}
+    trees, tree_depth = tuning.get(R.FOREST, (20, 5))
+    depth, rounds = tuning.get(R.BOOSTED, (6, 100))
+    with ThreadPoolExecutor(2) as pool:
+        f_job = pool.submit(R.forest(label, seed, trees, tree_depth).fit, tr)
+        b_job = pool.submit(R.boosted(label, seed, depth, rounds).fit, tr)
+        forest_model, boosted_model = f_job.result(), b_job.result()
     forest_r2 = R.r2_of(forest_model.transform(te), label)
     boosted_r2 = R.r2_of(boosted_model.transform(te), label)
     family, _ = R.champion(forest_r2, boosted_r2)
-    entry = SegmentEntry(seg, family, forest_model, boosted_model, forest_r2, boosted_r2, tuning=tuning)
-    entry.tuning["grid"] = grid
-    return entry
+    return SegmentEntry(seg, family, forest_model, boosted_model, forest_r2, boosted_r2, tuning=tuning)
+
+
+def search_grid(labelled: DataFrame, family: str, spec: RecordSpec = RETAIL, k: int = 2, seed: int = 1,
+                split_seed: int = 100) -> list[tuple]:
+    """Cross-validated scores of one family's grid for each of ``k`` segments, as rows of ``GRID_SCHEMA``."""
+    train_rows, _ = prepare_split(labelled, spec, split_seed, with_folds=True)
+    features = FE.fit_features(train_rows, spec)
+    train_f = durable(features.transform(train_rows).select(spec.key, spec.label, FE.FEATURES, "fold"))
+    segmenter = SG.select_k(train_f, (k,), seed)[0].model
+    train_s = SG.assign(segmenter, train_f).persist(StorageLevel.MEMORY_AND_DISK)
+    search = R.tune_forest if family == R.FOREST else R.tune_boosted
+    try:
+        parts = [train_s.where(F.col(SG.SEGMENT) == seg).drop(SG.SEGMENT) for seg in range(k)]
+        with ThreadPoolExecutor(k) as pool:
+            found = list(pool.map(lambda part: search(part, spec.label, seed), parts))
+    finally:
+        train_s.unpersist()
+        train_f.unpersist()
+    return [(seg, family, *g.params, g.cv_r2, g.chosen) for seg, results in enumerate(found) for g in results]
 
 
 def train_segmented(labelled: DataFrame, spec: RecordSpec = RETAIL, ks: tuple[int, ...] = (2, 3, 4),
-                    seed: int = 1, split_seed: int = 100, tuned: bool = False) -> SegmentedModel:
+                    seed: int = 1, split_seed: int = 100, grid: list[tuple] = ()) -> SegmentedModel:
     """Fit the whole model on labelled rows (label never imputed).
 
     Features are fitted on training rows only; k is chosen by silhouette on
     the training vectors; each segment fits both candidates (in parallel
     threads, each a distributed MLlib fit) and keeps the champion by test R².
+    ``grid`` holds the results of :func:`search_grid`; its chosen points are used.
     """
-    train_rows, test_rows = prepare_split(labelled, spec, split_seed, with_folds=tuned)
+    train_rows, test_rows = prepare_split(labelled, spec, split_seed)
     features = FE.fit_features(train_rows, spec)
-    cols = [spec.key, spec.label, FE.FEATURES] + (["fold"] if tuned else [])
+    cols = [spec.key, spec.label, FE.FEATURES]
     # Every fit below passes over these rows many times: write them once.
     train_f = durable(features.transform(train_rows).select(*cols))
     test_f = durable(features.transform(test_rows).select(spec.key, spec.label, FE.FEATURES))
@@ -262,20 +269,18 @@ def train_segmented(labelled: DataFrame, spec: RecordSpec = RETAIL, ks: tuple[in
         counts = _segment_counts(train_s, test_s)
         k = len(chosen.model.clusterCenters())
         with ThreadPoolExecutor(max(k, 1)) as pool:
-            jobs = {seg: pool.submit(_fit_segment, seg, train_s, test_s, spec.label, seed, tuned)
+            jobs = {seg: pool.submit(_fit_segment, seg, train_s, test_s, spec.label, seed, grid)
                     for seg in range(k)}
             segments = {seg: job.result() for seg, job in jobs.items()}
-        grid = []
         for seg, e in segments.items():
             e.train_rows, e.test_rows = counts.get(seg, (0, 0))
-            grid += e.tuning.pop("grid", [])
         train_s.unpersist()
         test_s.unpersist()
     finally:
         train_f.unpersist()
         test_f.unpersist()
     k_scores = [(c.k, c.silhouette, c.chosen) for c in choices]
-    return SegmentedModel(features, chosen.model, segments, k_scores, spec, grid)
+    return SegmentedModel(features, chosen.model, segments, k_scores, spec, list(grid))
 
 
 def _segment_counts(train_s: DataFrame, test_s: DataFrame) -> dict[int, tuple[int, int]]:
@@ -298,9 +303,16 @@ def data_fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha1(key.encode()).hexdigest()[:16]
 
 
-def model_root(spark: SparkSession, history_path: str, variant: str) -> str:
-    """Where the model of one input and variant is saved, under the shared folder."""
-    return area(spark, "models", variant, data_fingerprint(spark, history_path))
+def settings_fingerprint(spec: RecordSpec) -> str:
+    """Identify what a model is trained by: the record spec and the settings of both candidate families."""
+    settings = [sorted((p.name, str(v)) for p, v in est.extractParamMap().items())
+                for est in (R.forest(spec.label), R.boosted(spec.label))]
+    return hashlib.sha1(repr((spec, settings, R.FOREST_GRID, R.BOOSTED_GRID)).encode()).hexdigest()[:16]
+
+
+def model_root(spark: SparkSession, history_path: str, variant: str, spec: RecordSpec = RETAIL) -> str:
+    """Where the model of one input, variant, spec and settings is saved, under the shared folder."""
+    return area(spark, "models", variant, settings_fingerprint(spec), data_fingerprint(spark, history_path))
 
 
 def is_saved(spark: SparkSession, place: str) -> bool:

@@ -35,7 +35,7 @@ class FileContract:
 def name_pattern(prefix: str, date_len: int, time_len: int) -> str:
     """Whole-name rule: prefix, '_', date digits, '_', time digits, '.csv'."""
     quoted = "".join(f"[{ch}]" if ch in ".^$*+?()[]{}|\\" else ch for ch in prefix)
-    return f"^{quoted}_[0-9]{{{date_len}}}_[0-9]{{{time_len}}}[.]csv$"
+    return f"^{quoted}_[0-9]{{{date_len}}}_[0-9]{{{time_len}}}[.]csv\\z"
 
 
 def contract_columns(contract_rows: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def contract_columns(contract_rows: DataFrame) -> DataFrame:
                  F.col("column_name"))))
     prefix = F.regexp_replace(F.col("name_prefix"), r"([.^$*+?()\[\]{}|\\])", "[$1]")
     pattern = F.concat(F.lit("^"), prefix, F.lit("_[0-9]{"), F.col("date_stamp_len").cast("string"),
-                       F.lit("}_[0-9]{"), F.col("time_stamp_len").cast("string"), F.lit("}[.]csv$"))
+                       F.lit("}_[0-9]{"), F.col("time_stamp_len").cast("string"), F.lit("}[.]csv\\z"))
     return contract_rows.select("position", "column_name", "declared_type",
                                 value_type.alias("value_type"), pattern.alias("name_pattern"))
 

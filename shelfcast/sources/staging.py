@@ -20,8 +20,10 @@ VERSION_PREFIX = "v="
 # CSV options that keep values exactly: blanks are not trimmed, quotes are
 # doubled inside quoted fields, NULL is an empty field and an empty string
 # is a quoted empty field.
+# With \n alone ending a row, a carriage return inside a value stays part of it.
 CSV_WRITE_OPTIONS = {
     "header": "true",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
@@ -30,7 +32,7 @@ CSV_WRITE_OPTIONS = {
 }
 # On reading, an unquoted empty field is NULL and a quoted one is empty text;
 # the null token is set to a character that never occurs so the two differ.
-CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+CSV_READ_OPTIONS = {"header": "true", "lineSep": "\n", "quote": '"', "escape": '"', "encoding": "UTF-8",
                     "nullValue": "\u0000", "emptyValue": ""}
 
 
@@ -58,6 +60,12 @@ def latest_version(spark: SparkSession, root: str, prefix: str = VERSION_PREFIX,
     return max(committed, key=lambda x: x.rsplit("/", 1)[-1]) if committed else None
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``, in whatever store it names."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 class StagingTable:
     """A table replaced as a whole, one committed version at a time."""
 

@@ -25,13 +25,8 @@ def spread(df: DataFrame) -> DataFrame:
     partitions and pass through unchanged, so this never adds a shuffle at
     scale. Filters and column pruning still reach the scan below it.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the RDD layer keep the scan as it is.
-        return df
-    return df.repartition(cores) if parts < cores else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None,
