@@ -85,8 +85,10 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             value = count * (GAIN / max(1, b - a))
             examples.append((np.append(index, BUCKETS - 1), np.append(value, 1.0), label))
     if examples:
-        weights = follow_the_leader(examples).astype(np.float32).tobytes()
-        yield pa.RecordBatch.from_pydict({"weights": [weights], "examples": [len(examples)]})
+        weights = follow_the_leader(examples) * len(examples)
+        used = np.flatnonzero(weights)
+        # The place after the last weight carries the number of examples.
+        yield pa.RecordBatch.from_pydict({"place": np.append(used, BUCKETS), "weight": np.append(weights[used], len(examples))})
 
 
 def train(labelled: DataFrame) -> np.ndarray:
@@ -94,11 +96,11 @@ def train(labelled: DataFrame) -> np.ndarray:
 
     Without any labelled text all weights are 0, so every text scores 0.5.
     """
-    parts = (labelled.repartition(LEARNERS, F.xxhash64("doc_id")).sortWithinPartitions(F.xxhash64("doc_id", "text"))
-             .mapInArrow(_learn, "weights binary, examples long").collect())
-    total = sum(p.examples for p in parts)
-    shares = [np.frombuffer(p.weights, dtype=np.float32) * np.float32(p.examples / total) for p in parts]
-    return np.sum(shares, axis=0, dtype=np.float32) if parts else np.zeros(BUCKETS, dtype=np.float32)
+    learned = (labelled.repartition(LEARNERS, F.xxhash64("doc_id")).sortWithinPartitions(F.xxhash64("doc_id", "text"))
+               .mapInArrow(_learn, "place long, weight double").groupBy("place").agg(F.sum("weight").alias("weight")).toArrow())
+    table = np.zeros(BUCKETS + 1)
+    table[learned["place"].to_numpy()] = learned["weight"].to_numpy()
+    return (table[:-1] / max(1.0, table[-1])).astype(np.float32)
 
 
 def score(documents: DataFrame, weights: np.ndarray, keep: list[str] | None = None) -> DataFrame:
