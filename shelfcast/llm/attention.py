@@ -8,6 +8,8 @@ vocabulary.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 CLASSES, PLACES = 32, 32
@@ -30,19 +32,19 @@ def _log_share(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return picked - np.log(np.exp(x, out=x).sum(axis=-1))
 
 
-def windows(ids: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def windows(ids: np.ndarray, first: np.ndarray, end: np.ndarray, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Overlapping windows over texts ``ids[first:end]``: inputs, targets, and which targets they score.
 
     A text's first input is its own end token, the last rank but one. Windows
-    step by ``STRIDE`` and reach back ``WINDOW - STRIDE`` tokens; every token
+    step by ``stride`` and reach back ``WINDOW - stride`` tokens; every token
     is the scored target of one window.
     """
-    steps = -(-(end - first) // STRIDE)
+    steps = -(-(end - first) // stride)
     text = np.repeat(np.arange(len(first)), steps)
-    start = first[text] + (np.arange(len(text)) - np.repeat(np.cumsum(steps) - steps, steps)) * STRIDE
-    target = start[:, None] + np.arange(STRIDE - WINDOW, STRIDE)
+    start = first[text] + (np.arange(len(text)) - np.repeat(np.cumsum(steps) - steps, steps)) * stride
+    target = start[:, None] + np.arange(stride - WINDOW, stride)
     begin, stop = first[text][:, None], end[text][:, None]
-    scored = (np.arange(WINDOW) >= WINDOW - STRIDE) & (target < stop)
+    scored = (np.arange(WINDOW) >= WINDOW - stride) & (target < stop)
     padded = np.append(ids, RANKS - 2)
     inputs = np.where((target > begin) & (target <= stop), padded[np.clip(target - 1, 0, len(ids))], RANKS - 2)
     inputs = np.where(target < begin, -1, inputs)  # nothing there to look at
@@ -116,26 +118,27 @@ class AttentionModel:
         dz = dh.reshape(h.shape) * (1 - h**2)
         da = dz @ v.transpose(0, 2, 1)
         ds = a * (da - (da * a).sum(axis=-1, keepdims=True))
+        by_place = ds.sum(axis=0)
         for back in range(WINDOW):
-            g["r"][back] = np.trace(ds.sum(axis=0), -back)
+            g["r"][back] = np.trace(by_place, -back)
         dq, dk, dv = ds @ k * np.float32(WIDTH**-0.5), ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dz
         de = dz + dq @ p["q"].T + dk @ p["k"].T + dv @ p["v"].T
         for name, part in (("q", dq), ("k", dk), ("v", dv)):
             g[name] = e.reshape(-1, WIDTH).T @ part.reshape(-1, WIDTH)
-        np.add.at(g["e"], np.maximum(x, 0).ravel(), np.where((x >= 0)[..., None], de, 0).reshape(-1, WIDTH))
+        order = np.argsort(x, axis=None, kind="stable")[np.count_nonzero(x < 0):]
+        used, start = np.unique(x.ravel()[order], return_index=True)
+        g["e"][used] = np.add.reduceat(de.reshape(-1, WIDTH)[order], start)
         return loss / n, g
 
-    def fit(self, x: np.ndarray, y: np.ndarray, scored: np.ndarray, steps: int, batch: int = 256, rate: float = 0.01) -> AttentionModel:
-        """Adam over random batches of windows, with a falling step size."""
-        rng = np.random.default_rng(11)
+    def fit(self, batches: Iterable[tuple[float, np.ndarray, np.ndarray, np.ndarray]], rate: float = 0.01) -> AttentionModel:
+        """Adam over batches of windows; each comes after the share of the training done before it, with which steps get smaller."""
         m = {name: np.zeros_like(v) for name, v in self.p.items()}
         s = {name: np.zeros_like(v) for name, v in self.p.items()}
-        for step in range(1, steps + 1 if len(x) else 0):
-            rows = rng.integers(0, len(x), batch)
-            _, g = self.gradients(x[rows], y[rows], scored[rows])
+        for step, (done, x, y, scored) in enumerate(batches, 1):
+            _, g = self.gradients(x, y, scored)
             for name in self.p:
                 m[name] = 0.9 * m[name] + 0.1 * g[name]
                 s[name] = 0.99 * s[name] + 0.01 * g[name] ** 2
                 move = m[name] / (1 - 0.9**step) / (np.sqrt(s[name] / (1 - 0.99**step)) + 1e-8)
-                self.p[name] -= np.float32(rate * (1 - 0.9 * step / steps)) * move.astype(np.float32)
+                self.p[name] -= np.float32(rate * (1 - 0.9 * done)) * move.astype(np.float32)
         return self

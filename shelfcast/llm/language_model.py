@@ -1,8 +1,9 @@
 """Scores texts by a language model learned from part of them, beside a word-count baseline.
 
 Words are counted over all training texts. The subwords of the counted words
-give the vocabulary of an attention model, which is trained on a bounded
-sample. Every text is then scored whole. The counts of the most frequent
+give the vocabulary of an attention model. It learns from all training texts,
+each read whole: in every round several tasks train it further on their share
+of the texts, and their weights are averaged. Every text is then scored whole. The counts of the most frequent
 words are sent to the executors; the others are joined.
 """
 
@@ -25,13 +26,22 @@ from shelfcast.session import shared_dir
 
 #: Words whose counts are sent to the executors.
 FREQUENT_WORDS = 200_000
-#: Texts that the attention model learns from, by a hash of their id; the counts cover all.
-SAMPLE_TEXTS = 1500
-TRAINING_STEPS = 1000
+#: Parts into which the training texts are divided; the weights of all tasks are averaged after each.
+ROUNDS = 4
+#: Subwords that a task learns from in a round, about: the tasks grow in number with the corpus.
+LEARNER_SUBWORDS = 2_000_000
+#: Windows in a training step.
+STEP_WINDOWS = 256
+#: Few texts are passed over repeatedly until this number of steps is reached.
+LEAST_STEPS = 1000
+#: Weights are summed as multiples of this, so that their mean doesn't depend on the order of the tasks.
+WEIGHT_UNIT = 2.0**-20
 #: The end of a text among the words.
 END = b""
 #: Text whose words are divided into subwords together, and the number of texts scored at once.
-PIECE_BYTES, SCORED_TEXTS = 1 << 23, 400
+PIECE_BYTES, SCORED_TEXTS = 1 << 22, 400
+#: Text whose windows are shuffled together for training.
+LEARNED_BYTES = 1 << 21
 
 
 def text_words(text: str | None) -> list[bytes]:
@@ -39,15 +49,19 @@ def text_words(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").lower().split(), END]
 
 
+def subword_ids(coder: Tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids of all words in a row, and each word's number of them."""
+    coded = coder.encode_batch_fast([" " + w.decode() for w in words], add_special_tokens=False)
+    parts = [c.ids for c in coded]
+    lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
+    return np.fromiter(chain.from_iterable(parts), dtype=np.int64, count=int(lengths.sum())), lengths
+
+
 class Subwords:
-    """Ranks of the subwords of words, by their frequency in a corpus."""
+    """Ranks of subwords by ``total``, the number of times that each stands in a corpus."""
 
-    def __init__(self, tokenizer: str, frequent: dict[bytes, int]):
+    def __init__(self, tokenizer: str, total: np.ndarray):
         self.tokenizer = tokenizer
-        total = np.zeros(Tokenizer.from_str(tokenizer).get_vocab_size(), dtype=np.int64)
-        words = [w for w in frequent if w != END]
-        ids, lengths = self.ids(words)
-        np.add.at(total, ids, np.repeat(np.array([frequent[w] for w in words], dtype=np.int64), lengths))
         by_count = np.argsort(-total, kind="stable")
         self.rank = np.full(len(total), RANKS - 1, dtype=np.int32)
         self.rank[by_count[:RANKS - 2]] = np.arange(RANKS - 2)
@@ -56,18 +70,11 @@ class Subwords:
         self.given_rank = np.zeros(len(total), dtype=np.float32)  # log-probability of a subword, given its rank
         self.given_rank[other] = np.log(share)
 
-    def ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Subword ids of all words in a row, and each word's number of them."""
-        coded = Tokenizer.from_str(self.tokenizer).encode_batch_fast([" " + w.decode() for w in words], add_special_tokens=False)
-        parts = [c.ids for c in coded]
-        lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
-        return np.fromiter(chain.from_iterable(parts), dtype=np.int64, count=int(lengths.sum())), lengths
-
     def sequences(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ranks of all texts in a row, where each text's begin and end, and what their subwords add to its score."""
         different = list(set(chain.from_iterable(texts)) - {END})
         place = {w: i for i, w in enumerate([*different, END])}
-        ids, lengths = self.ids(different)
+        ids, lengths = subword_ids(Tokenizer.from_str(self.tokenizer), different)
         ranks = np.append(self.rank[ids], RANKS - 2)
         rest = np.append(self.given_rank[ids], 0)
         lengths = np.append(lengths, 1)
@@ -103,6 +110,66 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def count_subwords(counts: DataFrame, tokenizer: str) -> np.ndarray:
+    """How often each subword stands in the corpus with the word ``counts``, by its id."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = Tokenizer.from_str(tokenizer)
+        total = np.zeros(coder.get_vocab_size(), dtype=np.int64)
+        for batch in batches:
+            ids, lengths = subword_ids(coder, batch["word"].to_pylist())
+            np.add.at(total, ids, np.repeat(batch["n"].to_numpy(), lengths))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"id": used, "n": total[used]})
+
+    words = counts.where(F.col("word") != F.lit(END))
+    summed = words.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(Tokenizer.from_str(tokenizer).get_vocab_size(), dtype=np.int64)
+    total[summed["id"].to_numpy()] = summed["n"].to_numpy()
+    return total
+
+
+def train(training: DataFrame, subwords: Subwords, n_subwords: int) -> AttentionModel:
+    """The attention model after learning from every text of ``training``; they hold about ``n_subwords`` in all."""
+    model = AttentionModel()
+    steps_a_pass = max(1, -(-n_subwords // (STEP_WINDOWS * WINDOW)))
+    rounds = ROUNDS if steps_a_pass >= LEAST_STEPS else 1
+    learners = -(-n_subwords // (rounds * LEARNER_SUBWORDS)) if rounds > 1 else 1
+    passes = -(-LEAST_STEPS // steps_a_pass)
+    expected = passes * steps_a_pass / (rounds * learners)  # steps of a task in a round
+    names, sizes = list(model.p), [v.size for v in model.p.values()]
+    key = F.xxhash64("doc_id", "text")
+
+    for turn in range(rounds):
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rng, seen = np.random.default_rng(11), 0
+
+            def steps() -> Iterator[tuple[float, np.ndarray, np.ndarray, np.ndarray]]:
+                nonlocal seen
+                pieces = in_pieces(batches, "text", LEARNED_BYTES)
+                coded = (subwords.sequences([text_words(t) for t in piece["text"].to_pylist()])[:3] for piece in pieces)
+                for part in coded if passes == 1 else list(coded) * passes:
+                    x, y, scored = windows(*part, stride=WINDOW)
+                    for rows in np.array_split(rng.permutation(len(x)), -(-len(x) // STEP_WINDOWS)):
+                        yield (turn + min(1.0, seen / expected)) / rounds, x[rows], y[rows], scored[rows]
+                        seen += 1
+
+            weights = np.concatenate([v.ravel() for v in model.fit(steps()).p.values()])
+            if seen:
+                # The place after the last weight carries the number of steps.
+                summed = np.append(np.rint(weights / WEIGHT_UNIT).astype(np.int64), 1) * seen
+                yield pa.RecordBatch.from_pydict({"place": np.arange(len(summed)), "weight": summed})
+
+        part = training.select("doc_id", "text").where(F.pmod(key, F.lit(rounds)) == turn)
+        learned = (part.repartition(learners, key).sortWithinPartitions(key).select("text")
+                   .mapInArrow(learn, "place long, weight long").groupBy("place").agg(F.sum("weight").alias("weight")).toArrow())
+        if learned.num_rows:
+            table = np.zeros(sum(sizes) + 1)
+            table[learned["place"].to_numpy()] = learned["weight"].to_numpy()
+            mean = np.split((table[:-1] / table[-1] * WEIGHT_UNIT).astype(np.float32), np.cumsum(sizes)[:-1])
+            model.p = {name: v.reshape(model.p[name].shape) for name, v in zip(names, mean)}
+    return model
+
+
 def score_texts(documents: DataFrame, is_training: Column, tokenizer: str) -> DataFrame:
     """Log10 probability of every text under the model and under word counts.
 
@@ -121,14 +188,9 @@ def score_texts(documents: DataFrame, is_training: Column, tokenizer: str) -> Da
     total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     frequent = dict(zip(top["word"].to_pylist(), top["n"].to_pylist()))
-    subwords = Subwords(tokenizer, frequent)
-
-    sample = training.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS).select(
-        F.substring("text", 1, 20_000).alias("text")).toArrow()["text"].to_pylist()
-    model = AttentionModel()
-    if sample:
-        ranks, first, end, _ = subwords.sequences([text_words(t) for t in sample])
-        model.fit(*windows(ranks, first, end), steps=TRAINING_STEPS)
+    in_corpus = count_subwords(counts, tokenizer)
+    subwords = Subwords(tokenizer, in_corpus)
+    model = train(training, subwords, int(in_corpus.sum()))
 
     shared = spark.sparkContext.broadcast((frequent, tokenizer, subwords.rank, subwords.given_rank, model.p))
     floor = np.log10(total + different + 1)

@@ -1,14 +1,15 @@
 """Operators against brute force, on small rows made up for these tests."""
 
 import math
+import os
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm import (attention, decontamination, html_text, packing, preference, quality, sharding, similarity_join,
-                           token_counts, vector_search)
+from shelfcast.llm import (attention, decontamination, html_text, language_model, packing, preference, quality, sharding,
+                           similarity_join, token_counts, vector_search)
 from shelfcast.llm.components import connected_components
 
 DOCS = "doc_id long, text string, source string, score string"
@@ -166,6 +167,19 @@ def test_model_gradient_and_windows():
         assert slopes[name][at] == pytest.approx((high - low) / 2e-4, rel=0.02, abs=1e-6)
 
 
+@pytest.mark.parametrize("least_steps", [200, 2])  # one task that repeats its texts; several rounds of several tasks
+def test_language_model_learns_from_the_end_of_long_texts(spark, monkeypatch, least_steps):
+    monkeypatch.setattr(language_model, "LEAST_STEPS", least_steps)
+    monkeypatch.setattr(language_model, "LEARNER_SUBWORDS", 100_000)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    long = "east " * 5000 + "north south " * 10_000
+    texts = spark.createDataFrame([(i, long) for i in range(40)] + [(100, "north south " * 50)], "doc_id long, text string")
+    got = language_model.score_texts(texts, F.col("doc_id") < 100, tokenizer).where("doc_id = 100").first()
+    assert got.n_known == got.n_tokens == 101 and got.train_tokens == 40 * 25_001
+    assert got.score / got.n_tokens > -0.2 > got.base_score / got.n_tokens
+
+
 def test_main_text_of_made_up_pages(spark):
     page = ("<html><head><title>t</title></head><body><nav><a href=x>menu</a></nav><article><h1>Title</h1><p>{0} &amp; <b>more</b>"
             "<p>last</p><div class='comments'>first!</div></article><footer>foot</footer></body></html>")
