@@ -127,8 +127,8 @@ def _block(spark, usable: DataFrame, queries: DataFrame, width: int, largest: in
         bin_ = np.where(reached.any(axis=1), BINS - 1 - np.argmax(reached[:, ::-1], axis=1), 0)
         rows = np.arange(len(ids))
         above = np.where(bin_ + 1 < BINS, from_top[rows, np.minimum(bin_ + 1, BINS - 1)], above)
-        # With fewer than k scores in all, the lowest possible one is the limit.
-        low, size = low + bin_ * step, np.where(reached.any(axis=1), step, 1)
+        # The last bin ends with the range. With fewer than k scores in all, the lowest possible one is the limit.
+        low, size = low + bin_ * step, np.where(reached.any(axis=1), np.minimum(step, size - bin_ * step), 1)
     limit = spark.sparkContext.broadcast(low)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -124,6 +124,15 @@ def test_nearest_vectors_match_brute_force(spark):
     assert vector_search.nearest(frame.limit(0), F.lit(True), 5).count() == 0
 
 
+def test_nearest_vectors_with_large_components_match_brute_force(spark):
+    # The 20th score, 419, is the last of a range of 329 scores, which 256 steps don't divide evenly.
+    vectors = [(0, (1, 20)), (1, (-2000, 0)), *((i, (i, 0)) for i in range(399, 439))]
+    frame = spark.createDataFrame([(i, [x / 64 for x in v]) for i, v in vectors], "vec_id long, embedding array<float>")
+    got = vector_search.nearest(frame, F.col("vec_id") == 0, 20).collect()
+    scores = sorted((-v[0] - 20 * v[1], i) for i, v in vectors if i)[:20]
+    assert sorted(map(tuple, got)) == [(0, n + 1, i, -s) for n, (s, i) in enumerate(scores)]
+
+
 def test_quality_separates_held_out_texts(spark):
     rows = [(i, " ".join(w.upper() + "!!" for w in prose(i, 60).split()) if i % 2 else prose(i, 60), i % 2 ^ 1) for i in range(300)]
     texts = spark.createDataFrame(rows, "doc_id long, text string, quality int")
