@@ -3,7 +3,8 @@
 Texts are put into a fixed number of atoms by their hash, so equal texts
 always share an atom and an atom is never cut. Over the ordered atom sizes,
 the smallest capacity is found for which a greedy pass needs no more shards
-than asked for; the shards are cut there. Only the atom sizes (one number per
+than asked for; the shards are cut there. An atom above the capacity gets a
+shard of its own, and the others share the rest evenly. Only the atom sizes (one number per
 atom, whatever the number of rows) reach the driver.
 """
 
@@ -19,10 +20,10 @@ CELLS = 4096
 
 
 def greedy_cuts(sizes: list[int], capacity: int) -> list[int]:
-    """First atom of every shard after the first, when each is filled up to ``capacity``."""
+    """First atom of every shard after the first, when each is filled up to ``capacity``; larger atoms stand alone."""
     cuts, held = [], 0
     for i, size in enumerate(sizes):
-        if held + size > capacity and held:
+        if size and held and held + size > capacity:
             cuts.append(i)
             held = 0
         held += size
@@ -30,16 +31,26 @@ def greedy_cuts(sizes: list[int], capacity: int) -> list[int]:
 
 
 def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
-    """Cuts of ``sizes`` into at most ``shards`` runs whose largest sum is as small as possible."""
-    low, high = max([*sizes, 0]), sum(sizes)
-    low = max(low, -(-high // shards))
+    """Cuts of ``sizes`` into ``shards`` runs whose largest sum is as small as possible.
+
+    The same holds for the runs beside atoms too large for an even share.
+    There are fewer runs only if fewer of the ``sizes`` are above 0.
+    """
+    low, high = 0, sum(sizes)
     while low < high:
         middle = (low + high) // 2
         if len(greedy_cuts(sizes, middle)) < shards:
             high = middle
         else:
             low = middle + 1
-    return greedy_cuts(sizes, high)
+    cuts = greedy_cuts(sizes, high)
+    while len(cuts) < shards - 1:  # equal sizes can leave shards over: halve the largest runs
+        runs = [sizes[a:b] for a, b in zip([0, *cuts], [*cuts, len(sizes)])]
+        total, at = max((sum(run) if sum(map(bool, run)) > 1 else 0, i) for i, run in enumerate(runs))
+        if not total:
+            break
+        cuts.insert(at, [0, *cuts][at] + minimax_cuts(runs[at], 2)[0])
+    return cuts
 
 
 def shard_by_size(df: DataFrame, group: str, size: str, order: list[str], shards: int) -> DataFrame:

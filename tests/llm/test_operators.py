@@ -94,6 +94,13 @@ def test_shards_are_minimax_and_keep_copies_together(spark, docs):
     assert sharding.shard_by_size(rows.limit(0), "t", "size", ["doc_id"], 4).count() == 0
 
 
+def test_a_large_group_leaves_no_shard_empty(spark):
+    rows = spark.range(6000).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("t"), F.lit(10).alias("size"))
+    held = sorted(r["count"] for r in sharding.shard_by_size(rows, "t", "size", ["id"], 24).groupBy("shard").count().collect())
+    assert len(held) == 24 and held[-1] < 2020 and held[-2] < 1.2 * 4000 / 23
+    assert len(sharding.minimax_cuts([1] * 9, 4)) == 3 and sharding.minimax_cuts([0, 5, 0, 0], 3) == []
+
+
 def test_packing_keeps_everything_and_separates_rivals(spark, docs):
     rows = packing.pack(docs.withColumn("source", F.col("doc_id") % 3), F.length("text"), F.col("source"), F.xxhash64("text"), 1000).collect()
     bins, total = defaultdict(list), Counter()
