@@ -31,6 +31,8 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd labe
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
 HIDDEN = set("head script style noscript template svg math iframe object canvas select textarea button title".split())
+#: What can stand in a head; anything else ends it.
+IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: An element closes an open one of the same group that it stands in.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements that end an open paragraph.
@@ -51,13 +53,18 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parent, self.tokens, self.tags = [-1], [set()], [""]
         self.blocks: list[tuple[int, list[str]]] = []  # (node, pieces of text)
-        self.link_chars, self.open, self.hidden, self.links, self.fresh = [0], [0], 0, 0, True
+        self.link_chars, self.open, self.links, self.fresh = [0], [0], 0, True
+        self.hidden: list[str] = []  # the open hidden element and the open blocks in it
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag, attrs):
-        if tag in HIDDEN:
-            self.hidden += 1
+        if tag == "body" and "head" in self.hidden or self.hidden == ["head"] and tag not in IN_HEAD:
+            self.hidden.clear()
+        if tag in ("button", "select") and tag in self.hidden:  # these can't stand in one another
+            del self.hidden[self.hidden.index(tag):]
+        if tag in HIDDEN or self.hidden and tag not in INLINE and tag not in VOID:
+            self.hidden.append(tag)
         if self.hidden or tag in INLINE:
             self.links += tag == "a"
             return
@@ -79,11 +86,13 @@ class PageTree(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if tag in HIDDEN:
-            self.hidden = max(0, self.hidden - 1)
-        elif tag in INLINE:
+        if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
-        elif not self.hidden:
+        elif tag in self.hidden:
+            while self.hidden.pop() != tag:
+                pass
+        elif tag not in HIDDEN and (not self.hidden or any(self.tags[i] == tag for i in self.open)):
+            self.hidden.clear()  # the end of a block is also that of a hidden element left open in it
             self.fresh = True
             for i in range(len(self.open) - 1, 0, -1):
                 if self.tags[self.open[i]] == tag:
@@ -91,6 +100,8 @@ class PageTree(HTMLParser):
                     break
 
     def handle_data(self, data):
+        if self.hidden == ["head"] and data.strip():
+            self.hidden.clear()
         if self.hidden:
             return
         if self.fresh or not self.blocks:

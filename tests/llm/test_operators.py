@@ -206,6 +206,20 @@ def test_main_text_of_made_up_pages(spark):
     assert got["n"] == got["e"] == "" and len(got) == 63
 
 
+@pytest.mark.parametrize("html,text", [
+    ("<html><head><title>t</title><meta charset=utf-8><body><p>one<p>two</body></html>", "one two"),
+    ("<head><title>t</title><script>x</script><p>one</p>", "one"),
+    ("<head><title>t</title> one", "one"),
+    ("<head><title>t<body><p>one", "one"),
+    ("<body><div>one<button>Buy<div>now</div></div><p>two", "one two"),
+    ("<body><ul><li>one<select><option>a<option>b</ul><p>two", "one two"),
+    ("<body><div><iframe src=x></div>one<div><button>a<button>b</button>two</div>", "one two"),
+    ("<head><title>t</title></head><body>one <svg><g><path d=x></g></svg>two<noscript><p>no</p></noscript></body>", "one two"),
+])
+def test_omitted_end_tags_hide_no_text(html, text):
+    assert " ".join("".join(pieces).strip() for _, pieces in html_text.PageTree(html).blocks if "".join(pieces).strip()) == text
+
+
 def test_preference_prompt_ends_where_the_sides_part(spark):
     turns = [(1, s, 0, "user", "hi") for s in ("chosen", "rejected")] + [(1, "chosen", 1, "assistant", "good"), (1, "rejected", 1, "assistant", None)]
     got = preference.preference_turns(spark.createDataFrame(turns, "pair_id long, side string, turn int, role string, text string")).collect()
