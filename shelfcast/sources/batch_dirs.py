@@ -62,8 +62,10 @@ def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """(path, line_no, line) of visible files, numbered without a per-file window."""
     if not paths:
         return spark.createDataFrame([], LINE_SCHEMA)
+    # The reader gives paths percent-encoded, the listing as they are; a plus stands for itself in them.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     raw = (spark.read.option("lineSep", "\n").text(paths)
-           .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"),
+           .select(F.col("value").alias("line"), path.alias("path"),
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("_row")))
     blocks = raw.groupBy("path", "block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
@@ -84,6 +86,8 @@ def hidden_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         return spark.createDataFrame([], LINE_SCHEMA)
 
     def _read_whole_files(batches):
+        from urllib.parse import quote
+
         import pandas as pd
         import pyarrow.fs as pafs
 
@@ -92,7 +96,7 @@ def hidden_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
             for path in pdf["path"]:
                 local = path.startswith("file:/") and not path.startswith("file:///")
                 uri = "file://" + path[len("file:"):] if local else path
-                fs, inner = pafs.FileSystem.from_uri(uri)
+                fs, inner = pafs.FileSystem.from_uri(quote(uri, safe="/:@"))
                 with fs.open_input_stream(inner) as f:
                     data = f.read()
                 parts = data.split(b"\n")
