@@ -47,7 +47,7 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of 8,192 characters: a row for each piece of text in them, with its document."""
-    packed = packing.pack(docs, F.char_length("text"), F.col("source"), F.xxhash64("text"), SEQUENCE_CHARS)
+    packed = packing.pack(docs, F.char_length("text"), F.col("source"), F.xxhash64("text"), SEQUENCE_CHARS, F.col("doc_id"))
     piece = F.substring(F.col("row.text"), (F.col("piece_start") + 1).cast("int"), F.col("piece_length").cast("int"))
     return packed.select("bin_id", "bin_offset", "row.doc_id", "row.source", "piece", "piece_start", "piece_length", piece.alias("text"))
 

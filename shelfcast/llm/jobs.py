@@ -74,7 +74,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = _table(spark, data_dir, "documents").select(
         "doc_id", "source", F.char_length("text").alias("length"), F.xxhash64("text").alias("text_key"))
-    packed = packing.pack(rows, F.col("length"), F.col("source"), F.col("text_key"), SEQUENCE_CHARS)
+    packed = packing.pack(rows, F.col("length"), F.col("source"), F.col("text_key"), SEQUENCE_CHARS, F.col("doc_id"))
     return packed.select("bin_id", "bin_offset", "row.doc_id", "row.source", "piece", "piece_start", "piece_length")
 
 

@@ -1,7 +1,8 @@
 """Pack documents into bins of a fixed length without putting rivals together.
 
-Each task reads its rows in chunks and packs every chunk on its own, so
-memory is bounded and nothing is shuffled. Inside a chunk, open bins are kept
+Rows are dealt to tasks and ordered by a hash, so that rows stored together,
+often of one source, are spread over all chunks. Each task reads its rows in
+chunks and packs every chunk on its own, so memory is bounded. Inside a chunk, open bins are kept
 in order of the room left. Each carries two bitmaps, of the sources and of
 the duplicate clusters in it. A piece goes into the bin with the least room
 that holds it and has neither its source nor its cluster.
@@ -50,7 +51,7 @@ def best_fit(lengths: list[int], sources: list, clusters: list, capacity: int) -
     return placed
 
 
-def pack(df: DataFrame, length: Column, source: Column, cluster: Column, capacity: int) -> DataFrame:
+def pack(df: DataFrame, length: Column, source: Column, cluster: Column, capacity: int, key: Column | None = None) -> DataFrame:
     """Place every row of ``df`` into bins of ``capacity``.
 
     Returns the row as the struct ``row``, with ``bin_id``, ``piece`` (from 0),
@@ -59,10 +60,13 @@ def pack(df: DataFrame, length: Column, source: Column, cluster: Column, capacit
     into full bins and a rest, so the pieces of a row always add up to it. A
     null or negative length counts as 0; such a row still takes a place in a
     bin. Rows that share a ``source`` or a ``cluster`` never share a bin.
-    Columns of ``df`` may have any names.
+    Columns of ``df`` may have any names. Rows are spread by a hash of ``key``,
+    best an id, beside their length, source and cluster.
     """
     rows = df.select(F.struct("*").alias("row"), F.greatest(F.coalesce(length, F.lit(0)), F.lit(0)).cast("long").alias("length"),
-                     source.cast("string").alias("source"), cluster.cast("string").alias("cluster"))
+                     source.cast("string").alias("source"), cluster.cast("string").alias("cluster"),
+                     F.xxhash64(length, source, cluster, *([] if key is None else [key])).alias("place"))
+    rows = rows.repartition("place").sortWithinPartitions("place").drop("place")
     added = ["bin_id", "piece", "piece_start", "piece_length", "bin_offset"]
     schema = T.StructType([rows.schema["row"], *(T.StructField(n, T.LongType()) for n in added)])
 

@@ -117,6 +117,13 @@ def test_packing_keeps_everything_and_separates_rivals(spark, docs):
         assert len(known) == len(set(known))
 
 
+def test_packing_fills_bins_from_a_table_in_source_order(spark):
+    rows = spark.range(0, 40_000, numPartitions=4).select("id", F.floor(F.col("id") / 4000).alias("source"))
+    packed = packing.pack(rows, F.lit(100), F.col("source"), F.col("id"), 1000, F.col("id"))
+    assert packed.count() == 40_000
+    assert packed.select("bin_id").distinct().count() < 1.25 * 4000
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in rng.integers(-3, 4, 4) / 2]) for i in range(60)] + [(60, None), (61, [float("nan")] * 4), (62, [None, 1.0])]
