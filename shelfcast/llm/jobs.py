@@ -8,7 +8,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontamination, html_text, language_model, packing, quality, sharding, similarity_join, token_counts, vector_search
+from shelfcast.llm import (decontamination, html_text, language_model, lexical_search, mixing, packing, quality, resampling, sharding, similarity_join,
+                           token_counts, vector_search)
 from shelfcast.sources.tables import table_path
 
 
@@ -123,3 +124,28 @@ def document_likelihood(spark: SparkSession, data_dir: str, tokenizer: str | Non
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     scored = language_model.score_texts(_table(spark, data_dir, "documents"), ~held_out, code)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its words: ``item_id``, ``rank``, ``doc_id``, ``score``."""
+    return lexical_search.best_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes in which sources weigh 5, 2 and 1 in turn.
+
+    The mix has as many words as all documents; no source is repeated more than
+    three times. Columns: ``doc_id``, ``size`` (words), ``source_size``, ``target``
+    (the source's words in the mix), ``taken`` (the document's, repeats counted).
+    """
+    sized = _table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("n_words"))
+    mixed = mixing.mix_sources(sized, F.col("n_words"), F.col("source"))
+    return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size") + F.col("part")).alias("taken"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are like the benchmark's.
+
+    Columns: ``doc_id``, ``n_features``, ``weight``, ``score`` and ``rank`` (null if not drawn).
+    """
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -27,6 +27,9 @@ FOLD[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 
+#: For ``bytes.translate``: A to Z become a to z, and all ASCII but letters and digits becomes blanks.
+_LETTERS = bytes(32 if b < 128 and not chr(b).isalnum() else b + 32 * (65 <= b <= 90) for b in range(256))
+
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
@@ -41,6 +44,11 @@ def fold_ascii(text: Column) -> Column:
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
+def letter_words(text: str | None) -> list[bytes]:
+    """Runs of letters, digits and all non-ASCII characters, with A to Z in lower case."""
+    return (text or "").encode("utf-8", "replace").translate(_LETTERS).split()
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers so that any slice of them is uniform."""
     x = (x ^ (x >> np.uint64(30))) * _MIX_1
