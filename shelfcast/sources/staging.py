@@ -47,17 +47,26 @@ def new_version(root: str, prefix: str = VERSION_PREFIX) -> str:
     return f"{root.rstrip('/')}/{prefix}{run_stamp()}"
 
 
+def folder_names(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of the folders in ``root`` that start with ``prefix``."""
+    fs, p = _fs(spark, root)
+    found = fs.listStatus(p) if fs.exists(p) else []
+    return [s.getPath().getName() for s in found if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+
+
+def committed_versions(spark: SparkSession, root: str, prefix: str = VERSION_PREFIX, marker: str = "_SUCCESS") -> list[str]:
+    """Version folders under ``root`` whose ``marker`` is committed, oldest first."""
+    return [f"{root.rstrip('/')}/{name}" for name in sorted(folder_names(spark, root, prefix))
+            if path_exists(spark, f"{root.rstrip('/')}/{name}/{marker}")]
+
+
 def latest_version(spark: SparkSession, root: str, prefix: str = VERSION_PREFIX,
                    marker: str = "_SUCCESS") -> str | None:
     """The newest version folder under ``root`` whose ``marker`` is committed."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    committed = [s.getPath().toString() for s in fs.listStatus(p)
-                 if s.isDirectory() and s.getPath().getName().startswith(prefix)
-                 and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), marker))]
-    return max(committed, key=lambda x: x.rsplit("/", 1)[-1]) if committed else None
+    for name in sorted(folder_names(spark, root, prefix), reverse=True):
+        if path_exists(spark, f"{root.rstrip('/')}/{name}/{marker}"):
+            return f"{root.rstrip('/')}/{name}"
+    return None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
