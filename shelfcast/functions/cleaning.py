@@ -61,15 +61,15 @@ def cleaned_record_columns(spec: RecordSpec = RETAIL) -> dict[str, Column]:
     return {
         spec.item_id: F.col(spec.item_id),
         spec.prefix_column: prefix,
-        "Item_Weight": F.col("Item_Weight").cast("double"),
+        spec.weight_column: F.col(spec.weight_column).cast("double"),
         spec.fat_column: fat,
         spec.sentinel_column: zero_as_null(F.col(spec.sentinel_column).cast("double")),
-        "Item_MRP": F.col("Item_MRP").cast("double"),
+        spec.price_column: F.col(spec.price_column).cast("double"),
         spec.outlet_id: F.col(spec.outlet_id),
         spec.age_column: age_from_year(F.col(spec.year_column), spec.as_of_year),
         spec.size_column: ordinal(F.col(spec.size_column), spec.size_levels),
-        "Outlet_Location_Type": F.col("Outlet_Location_Type"),
-        "Outlet_Type": F.col("Outlet_Type"),
+        spec.location_column: F.col(spec.location_column),
+        spec.format_column: F.col(spec.format_column),
     }
 
 

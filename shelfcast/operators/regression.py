@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,11 +70,37 @@ def _usable(x: float | None) -> bool:
     return x is not None and not math.isnan(x)
 
 
+def choose(scores: dict[str, float | None]) -> str:
+    """The best candidate: starting with the first, a later one only if both scores are numbers and its own is strictly higher."""
+    chosen, *others = scores
+    for name in others:
+        if _usable(scores[chosen]) and _usable(scores[name]) and scores[name] > scores[chosen]:
+            chosen = name
+    return chosen
+
+
 def champion(forest_r2: float | None, boosted_r2: float | None) -> tuple[str, float | None]:
     """Boosted only when both scores are numbers and boosted is strictly higher."""
-    if _usable(forest_r2) and _usable(boosted_r2) and boosted_r2 > forest_r2:
-        return BOOSTED, boosted_r2
-    return FOREST, forest_r2
+    scores = {FOREST: forest_r2, BOOSTED: boosted_r2}
+    return choose(scores), scores[choose(scores)]
+
+
+def linear(label: str) -> LinearRegression:
+    """Linear least squares."""
+    return LinearRegression(featuresCol="features", labelCol=label, predictionCol=PREDICTION)
+
+
+def fit_candidate(estimator: Estimator, train: DataFrame, label: str) -> Model:
+    """Fit any regressor on the feature vectors and label of ``train``."""
+    columns = {"featuresCol": "features", "labelCol": label}
+    return estimator.fit(train, {estimator.getParam(p): c for p, c in columns.items() if estimator.hasParam(p)})
+
+
+def with_prediction(model: Model, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the prediction of any fitted regressor as column ``name``."""
+    if model.hasParam("predictionCol"):
+        return model.copy({model.getParam("predictionCol"): name}).transform(rows)
+    return model.transform(rows).withColumnRenamed(PREDICTION, name)
 
 
 @dataclass

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,8 +20,9 @@ from shelfcast.operators import features as FE
 from shelfcast.operators import regression as R
 from shelfcast.operators import segmentation as SG
 from shelfcast.operators.records import test_flag
-from shelfcast.plans.segmented import (GRID_SCHEMA, SegmentedModel, data_fingerprint, is_saved, model_root, search_grid,
-                                       train_segmented)
+from shelfcast.plans.drivers import feature_losses
+from shelfcast.plans.segmented import (GRID_SCHEMA, SegmentedModel, candidates_fingerprint, data_fingerprint, default_candidates,
+                                       is_saved, model_root, search_grid, train_segmented)
 from shelfcast.session import area, durable, new_run_area
 from shelfcast.sources.staging import latest_version, new_version
 from shelfcast.sources.tables import sales_history, table_path
@@ -84,12 +85,38 @@ def train_tuned_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tuned_summary(spark, model)
 
 
+def train_candidate_models(spark: SparkSession, data_dir: str, candidates: dict[str, Estimator] | None = None) -> DataFrame:
+    """Train and save the model with any named regressors as candidates; one row per segment and candidate.
+
+    The model is saved beside the default one, under the names and settings of
+    its candidates, and read back by :func:`candidate_model`.
+    """
+    candidates = candidates or _three_candidates()
+    model = train_segmented(sales_history(spark, data_dir), S, candidates=candidates)
+    model.save(spark, _candidate_root(spark, data_dir, candidates))
+    rows = [(seg, name, r2, name == e.family) for seg, e in sorted(model.segments.items()) for name, r2 in e.scores.items()]
+    return spark.createDataFrame(rows, "segment int, candidate string, r2 double, chosen boolean")
+
+
+def candidate_model(spark: SparkSession, data_dir: str, candidates: dict[str, Estimator] | None = None) -> SegmentedModel:
+    """The model that :func:`train_candidate_models` saved for the same input and candidates."""
+    return SegmentedModel.load(spark, _candidate_root(spark, data_dir, candidates or _three_candidates()))
+
+
+def _three_candidates() -> dict[str, Estimator]:
+    return default_candidates(S.label) | {"linear": R.linear(S.label)}
+
+
+def _candidate_root(spark: SparkSession, data_dir: str, candidates: dict[str, Estimator]) -> str:
+    return model_root(spark, _history_path(data_dir), f"candidates-{candidates_fingerprint(candidates)}")
+
+
 def _tuned_summary(spark: SparkSession, model: SegmentedModel) -> DataFrame:
     rows = []
     for seg, e in sorted(model.segments.items()):
         ft, fd = e.tuning.get(R.FOREST, [None, None])
         bd, br = e.tuning.get(R.BOOSTED, [None, None])
-        rows.append((seg, e.family, ft, fd, bd, br, e.forest_r2, e.boosted_r2, e.train_rows, e.test_rows))
+        rows.append((seg, e.family, ft, fd, bd, br, e.scores[R.FOREST], e.scores[R.BOOSTED], e.train_rows, e.test_rows))
     return spark.createDataFrame(rows, (
         "segment int, family string, forest_trees int, forest_depth int, boosted_depth int, "
         "boosted_rounds int, forest_r2 double, boosted_r2 double, train_rows bigint, test_rows bigint"))
@@ -296,8 +323,7 @@ def _segment_outputs(spark: SparkSession, data_dir: str, with_label: bool) -> Da
     parts = []
     for seg, entry in sorted(model.segments.items()):
         part = segmented.where(F.col(SG.SEGMENT) == seg)
-        champion = entry.champion
-        scored = champion.copy({champion.predictionCol: "predicted"}).transform(part)
+        scored = R.with_prediction(entry.champion, part, "predicted")
         parts.append(scored.select(*keep, SG.SEGMENT, "predicted"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -424,3 +450,8 @@ def predicted_sales_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return (scored.groupBy(item_type.alias("item_type"), F.col("Outlet_Type").alias("outlet_type"))
             .agg(F.count(F.lit(1)).alias("rows"), F.sum(S.label).alias("predicted_total"),
                  F.avg(S.label).alias("predicted_mean")))
+
+
+def sales_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse held-out predictions get when one feature's values are exchanged at random, per segment and overall."""
+    return feature_losses(trained_model(spark, data_dir), _test_rows(spark, data_dir))

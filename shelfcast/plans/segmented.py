@@ -1,8 +1,8 @@
 """The cluster-then-regress model: train, save, load and score.
 
 A :class:`SegmentedModel` is the fitted feature pipeline, a k-means
-segmenter, and per segment a forest and a boosted candidate of which the
-champion scores that segment's rows. The same object scores batch tables,
+segmenter, and per segment several candidate regressors (by default a forest
+and a boosted one) of which the champion scores that segment's rows. The same object scores batch tables,
 single requests and streaming DataFrames.
 
 Scoring is one projection after the feature stages: every segment model
@@ -14,9 +14,8 @@ Saved layout under one model root (every part written by Spark's writers):
 
     features/            PipelineModel of the feature stages
     segmenter/           KMeansModel
-    segments/<i>/forest  RandomForestRegressionModel of segment i
-    segments/<i>/boosted GBTRegressionModel of segment i
-    manifest/            one row per segment: family, scores, row counts
+    segments/<i>/<name>  each candidate's model of segment i, of any class
+    manifest/            one row per segment: chosen candidate, scores, row counts
     k_selection/         silhouette per tried k
     tuning/              cross-validation score of every grid point (tuned models)
     spec/                the record spec; written last, marks a complete save
@@ -30,9 +29,9 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,25 +44,23 @@ from shelfcast.session import area, durable
 from shelfcast.sources.staging import latest_version, new_version
 from shelfcast.spec import RETAIL, RecordSpec
 
+
 @dataclass
 class SegmentEntry:
     segment: int
-    family: str
-    forest: object
-    boosted: object
-    forest_r2: float | None = None
-    boosted_r2: float | None = None
+    models: dict[str, Model]          # each candidate's, in the order of preference
+    scores: dict[str, float | None]   # their R² on the test rows
     train_rows: int = 0
     test_rows: int = 0
     tuning: dict = field(default_factory=dict)
 
     @property
-    def champion(self):
-        return self.boosted if self.family == R.BOOSTED else self.forest
+    def family(self) -> str:
+        return R.choose(self.scores)
 
     @property
-    def score(self) -> float | None:
-        return self.boosted_r2 if self.family == R.BOOSTED else self.forest_r2
+    def champion(self) -> Model:
+        return self.models[self.family]
 
 
 @dataclass
@@ -92,13 +89,12 @@ class SegmentedModel:
 
     def predict(self, segmented: DataFrame, out: str, keep: list[str],
                 family: str | None = None) -> DataFrame:
-        """Score segmented rows with each segment's champion (or one family)."""
+        """Score segmented rows with each segment's champion (or the candidate named ``family``)."""
         df = segmented
         choice = None
         for seg, entry in sorted(self.segments.items()):
-            model = entry.champion if family is None else (entry.forest if family == R.FOREST else entry.boosted)
             col = f"_p{seg}"
-            df = model.copy({model.predictionCol: col}).transform(df)
+            df = R.with_prediction(entry.models[family or entry.family], df, col)
             cond = F.col(SG.SEGMENT) == F.lit(seg)
             choice = F.when(cond, F.col(col)) if choice is None else choice.when(cond, F.col(col))
         return df.select(*keep, choice.cast("double").alias(out))
@@ -123,8 +119,8 @@ class SegmentedModel:
 
     # -- persistence ---------------------------------------------------------
     def manifest_rows(self) -> list[tuple]:
-        return [(e.segment, self.k, e.family, e.forest_r2, e.boosted_r2, e.train_rows, e.test_rows,
-                 e.score, json.dumps(e.tuning)) for _, e in sorted(self.segments.items())]
+        return [(e.segment, self.k, e.family, e.scores.get(R.FOREST), e.scores.get(R.BOOSTED), e.train_rows, e.test_rows,
+                 e.scores[e.family], json.dumps(e.tuning), json.dumps(e.scores)) for _, e in sorted(self.segments.items())]
 
     def manifest(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.manifest_rows(), MANIFEST_SCHEMA)
@@ -139,8 +135,8 @@ class SegmentedModel:
         self.features.write().save(f"{root}/features")
         self.segmenter.write().save(f"{root}/segmenter")
         for seg, e in self.segments.items():
-            e.forest.write().save(f"{root}/segments/{seg}/{R.FOREST}")
-            e.boosted.write().save(f"{root}/segments/{seg}/{R.BOOSTED}")
+            for name, fitted in e.models.items():
+                fitted.write().save(f"{root}/segments/{seg}/{name}")
         self.manifest(spark).coalesce(1).write.parquet(f"{root}/manifest")
         spark.createDataFrame(self.k_scores, "k int, silhouette double, chosen boolean") \
             .coalesce(1).write.parquet(f"{root}/k_selection")
@@ -161,13 +157,10 @@ class SegmentedModel:
         segmenter = KMeansModel.load(f"{root}/segmenter")
         segments = {}
         for r in spark.read.parquet(f"{root}/manifest").collect():
-            seg = r["segment"]
-            segments[seg] = SegmentEntry(
-                seg, r["family"],
-                RandomForestRegressionModel.load(f"{root}/segments/{seg}/{R.FOREST}"),
-                GBTRegressionModel.load(f"{root}/segments/{seg}/{R.BOOSTED}"),
-                r["forest_r2"], r["boosted_r2"], r["train_rows"], r["test_rows"],
-                json.loads(r["tuning"] or "{}"))
+            seg, scores = r["segment"], json.loads(r["scores"])
+            # Every saved model names its own class.
+            models = {name: DefaultParamsReader.loadParamsInstance(f"{root}/segments/{seg}/{name}", spark) for name in scores}
+            segments[seg] = SegmentEntry(seg, models, scores, r["train_rows"], r["test_rows"], json.loads(r["tuning"] or "{}"))
         k_scores = [(r["k"], r["silhouette"], r["chosen"])
                     for r in spark.read.parquet(f"{root}/k_selection").collect()]
         grid = [tuple(r) for r in spark.read.parquet(f"{root}/tuning").collect()]
@@ -180,7 +173,7 @@ class SegmentedModel:
 # A model version is complete once its spec, written last, is committed.
 SAVED_MARKER = "spec/_SUCCESS"
 MANIFEST_SCHEMA = ("segment int, k int, family string, forest_r2 double, boosted_r2 double, "
-                   "train_rows bigint, test_rows bigint, score double, tuning string")
+                   "train_rows bigint, test_rows bigint, score double, tuning string, scores string")
 GRID_SCHEMA = "segment int, family string, p1 int, p2 int, cv_r2 double, chosen boolean"
 
 
@@ -208,21 +201,24 @@ def prepare_split(labelled: DataFrame, spec: RecordSpec = RETAIL, split_seed: in
     return cleaned.where(~F.col("is_test")).drop("is_test"), cleaned.where(F.col("is_test")).drop("is_test")
 
 
+def default_candidates(label: str, seed: int = 1, tuning: dict | None = None) -> dict[str, Estimator]:
+    """A random forest and boosted trees, with tuned settings where there are any."""
+    trees, tree_depth = (tuning or {}).get(R.FOREST, (20, 5))
+    depth, rounds = (tuning or {}).get(R.BOOSTED, (6, 100))
+    return {R.FOREST: R.forest(label, seed, trees, tree_depth), R.BOOSTED: R.boosted(label, seed, depth, rounds)}
+
+
 def _fit_segment(seg: int, train: DataFrame, test: DataFrame, label: str, seed: int,
-                 grid: list[tuple]) -> SegmentEntry:
+                 grid: list[tuple], candidates: dict[str, Estimator] | None) -> SegmentEntry:
     tr = train.where(F.col(SG.SEGMENT) == seg).drop(SG.SEGMENT)
     te = test.where(F.col(SG.SEGMENT) == seg).drop(SG.SEGMENT)
     tuning = {g[1]: [g[2], g[3]] for g in grid if g[0] == seg and g[5]}
-    trees, tree_depth = tuning.get(R.FOREST, (20, 5))
-    depth, rounds = tuning.get(R.BOOSTED, (6, 100))
-    with ThreadPoolExecutor(2) as pool:
-        f_job = pool.submit(R.forest(label, seed, trees, tree_depth).fit, tr)
-        b_job = pool.submit(R.boosted(label, seed, depth, rounds).fit, tr)
-        forest_model, boosted_model = f_job.result(), b_job.result()
-    forest_r2 = R.r2_of(forest_model.transform(te), label)
-    boosted_r2 = R.r2_of(boosted_model.transform(te), label)
-    family, _ = R.champion(forest_r2, boosted_r2)
-    return SegmentEntry(seg, family, forest_model, boosted_model, forest_r2, boosted_r2, tuning=tuning)
+    candidates = candidates or default_candidates(label, seed, tuning)
+    with ThreadPoolExecutor(len(candidates)) as pool:
+        jobs = {name: pool.submit(R.fit_candidate, estimator, tr, label) for name, estimator in candidates.items()}
+        models = {name: job.result() for name, job in jobs.items()}
+    scores = {name: R.r2_of(R.with_prediction(model, te, R.PREDICTION), label) for name, model in models.items()}
+    return SegmentEntry(seg, models, scores, tuning=tuning)
 
 
 def search_grid(labelled: DataFrame, family: str, spec: RecordSpec = RETAIL, k: int = 2, seed: int = 1,
@@ -245,12 +241,15 @@ def search_grid(labelled: DataFrame, family: str, spec: RecordSpec = RETAIL, k:
 
 
 def train_segmented(labelled: DataFrame, spec: RecordSpec = RETAIL, ks: tuple[int, ...] = (2, 3, 4),
-                    seed: int = 1, split_seed: int = 100, grid: list[tuple] = ()) -> SegmentedModel:
+                    seed: int = 1, split_seed: int = 100, grid: list[tuple] = (),
+                    candidates: dict[str, Estimator] | None = None) -> SegmentedModel:
     """Fit the whole model on labelled rows (label never imputed).
 
     Features are fitted on training rows only; k is chosen by silhouette on
-    the training vectors; each segment fits both candidates (in parallel
+    the training vectors; each segment fits all candidates (in parallel
     threads, each a distributed MLlib fit) and keeps the champion by test R².
+    ``candidates`` are named regressors of any kind, the preferred one first;
+    by default :func:`default_candidates`.
     ``grid`` holds the results of :func:`search_grid`; its chosen points are used.
     """
     train_rows, test_rows = prepare_split(labelled, spec, split_seed)
@@ -269,7 +268,7 @@ def train_segmented(labelled: DataFrame, spec: RecordSpec = RETAIL, ks: tuple[in
         counts = _segment_counts(train_s, test_s)
         k = len(chosen.model.clusterCenters())
         with ThreadPoolExecutor(max(k, 1)) as pool:
-            jobs = {seg: pool.submit(_fit_segment, seg, train_s, test_s, spec.label, seed, grid)
+            jobs = {seg: pool.submit(_fit_segment, seg, train_s, test_s, spec.label, seed, grid, candidates)
                     for seg in range(k)}
             segments = {seg: job.result() for seg, job in jobs.items()}
         for seg, e in segments.items():
@@ -283,6 +282,20 @@ def train_segmented(labelled: DataFrame, spec: RecordSpec = RETAIL, ks: tuple[in
     return SegmentedModel(features, chosen.model, segments, k_scores, spec, list(grid))
 
 
+def train_and_score(table: DataFrame, spec: RecordSpec, place: str, **settings) -> DataFrame:
+    """Train on any labelled table described by ``spec``, save the model at ``place``, load it and score every row.
+
+    ``settings`` are those of :func:`train_segmented`.
+
+    Returns the columns that ``spec`` names as key, item and outlet, the
+    segment, and the prediction under the label's name.
+    """
+    spark = table.sparkSession
+    train_segmented(table, spec, **settings).save(spark, place)
+    keep = (spec.key, spec.item_id, spec.outlet_id)
+    return SegmentedModel.load(spark, place).score(table, keep).select(*keep, SG.SEGMENT, spec.label)
+
+
 def _segment_counts(train_s: DataFrame, test_s: DataFrame) -> dict[int, tuple[int, int]]:
     both = (train_s.select(SG.SEGMENT, F.lit(1).alias("tr"), F.lit(0).alias("te"))
             .unionByName(test_s.select(SG.SEGMENT, F.lit(0).alias("tr"), F.lit(1).alias("te"))))
@@ -303,10 +316,16 @@ def data_fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha1(key.encode()).hexdigest()[:16]
 
 
+def candidates_fingerprint(candidates: dict[str, Estimator]) -> str:
+    """Identify named regressors by their classes and settings."""
+    settings = [(name, type(est).__name__, sorted((p.name, str(v)) for p, v in est.extractParamMap().items()))
+                for name, est in candidates.items()]
+    return hashlib.sha1(repr(settings).encode()).hexdigest()[:16]
+
+
 def settings_fingerprint(spec: RecordSpec) -> str:
-    """Identify what a model is trained by: the record spec and the settings of both candidate families."""
-    settings = [sorted((p.name, str(v)) for p, v in est.extractParamMap().items())
-                for est in (R.forest(spec.label), R.boosted(spec.label))]
+    """Identify what a model is trained by: the record spec and the settings of both default candidates."""
+    settings = candidates_fingerprint(default_candidates(spec.label))
     return hashlib.sha1(repr((spec, settings, R.FOREST_GRID, R.BOOSTED_GRID)).encode()).hexdigest()[:16]
 
 

@@ -49,6 +49,10 @@ class RecordSpec:
     outlet_id: str = "Outlet_Identifier"
     label: str = "Item_Outlet_Sales"
     dropped: tuple[str, ...] = ("Item_Type",)
+    weight_column: str = "Item_Weight"
+    price_column: str = "Item_MRP"
+    location_column: str = "Outlet_Location_Type"
+    format_column: str = "Outlet_Type"
     sentinel_column: str = "Item_Visibility"
     fat_column: str = "Item_Fat_Content"
     fat_synonyms: dict[str, str] = field(default_factory=lambda: dict(RETAIL_FAT_SYNONYMS))
@@ -91,9 +95,9 @@ class RecordSpec:
     def cleaned_columns(self) -> list[str]:
         """Column order of a cleaned record (without key and label)."""
         return [
-            self.item_id, self.prefix_column, "Item_Weight", self.fat_column, self.sentinel_column,
-            "Item_MRP", self.outlet_id, self.age_column, self.size_column,
-            "Outlet_Location_Type", "Outlet_Type",
+            self.item_id, self.prefix_column, self.weight_column, self.fat_column, self.sentinel_column,
+            self.price_column, self.outlet_id, self.age_column, self.size_column,
+            self.location_column, self.format_column,
         ]
 
 

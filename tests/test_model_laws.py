@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import regression as R
 from shelfcast.operators import segmentation as SG
 from shelfcast.plans import modeling
-from shelfcast.plans.segmented import SegmentedModel
+from shelfcast.plans.segmented import MANIFEST_SCHEMA, SegmentedModel
 from shelfcast.sources.tables import sales_history
 
 
@@ -65,9 +65,7 @@ def test_manifest_covers_every_segment_and_matches_rule(spark, sf001, model):
 def test_lookup_fails_loudly_for_a_missing_segment(spark, sf001, model, tmp_path):
     place = str(tmp_path / "model")
     saved = model.save(spark, place)
-    spark.createDataFrame([r for r in model.manifest_rows() if r[0] != 0],
-                          "segment int, k int, family string, forest_r2 double, boosted_r2 double, "
-                          "train_rows bigint, test_rows bigint, score double, tuning string") \
+    spark.createDataFrame([r for r in model.manifest_rows() if r[0] != 0], MANIFEST_SCHEMA) \
         .write.mode("overwrite").parquet(f"{saved}/manifest")
     with pytest.raises(ValueError, match="segment"):
         SegmentedModel.load(spark, place)
