@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.ranks import with_rank
 from shelfcast.llm.words import in_pieces, letter_words
+from shelfcast.session import shared_dir
 
 #: Frequent words, and frequent pairs, in the table sent to all tasks.
 HEAD = 1 << 15
@@ -125,6 +126,7 @@ def resample(documents: DataFrame, target: DataFrame, percent: int = 10, least_w
     features: the least frequent buckets weigh most. Other columns are ignored.
     """
     spark = documents.sparkSession
+    shared_dir(spark)  # makes sure that there is a folder for checkpoints
     buckets = Buckets(size, longest, *frequent(documents, longest))
     gains = bucket_gains(bucket_totals(target, buckets), bucket_totals(documents, buckets))
     shared = spark.sparkContext.broadcast((buckets, gains))
@@ -142,6 +144,7 @@ def resample(documents: DataFrame, target: DataFrame, percent: int = 10, least_w
 
     weighed = documents.select("doc_id", "text").mapInArrow(
         weigh, documents.select("doc_id").schema.add("n_words", "long").add("n_features", "long").add("weight", "long"))
+    weighed = weighed.checkpoint()  # read twice: to find ranges for the sort, and to sort
     seeded = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     drawn_from = F.conv(F.substring(F.sha2(seeded, 256), 1, 8), 16, 10).cast("double")
     noise = F.floor(-1000 * F.log(-F.log((drawn_from + 0.5) / 4294967296.0)))

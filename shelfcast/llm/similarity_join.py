@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,41 +126,54 @@ def _set_id(elements: np.ndarray) -> int | None:
     return int(mix(elements.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(elements))).view(np.int64)[0]) if len(elements) else None
 
 
-def common_places(documents: DataFrame, n: int) -> np.ndarray:
-    """Which of ``PLACES`` hash values belong to elements that many texts share.
+def sketches(documents: DataFrame, n: int) -> DataFrame:
+    """``doc_id, text_key, set_id, n_shingles, bits, place``: a row for each document, then common places.
 
-    What is in one of ``COMMON`` texts overall is in as many of at least one task's.
+    A row with a ``place`` has nothing else: it names one of ``PLACES`` hash
+    values of elements that many texts share. What is in one of ``COMMON``
+    texts overall is in as many of at least one task's.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, texts = np.zeros(PLACES, dtype=np.int32), 0
+        names = ["doc_id", "text_key", "set_id", "n_shingles", "bits", "place"]
         for batch in in_pieces(batches):
-            total += np.bincount(np.concatenate(_text_sets(batch, n)).astype(np.int64) & (PLACES - 1), minlength=PLACES)
+            sets = _text_sets(batch, n)
+            total += np.bincount(np.concatenate(sets).astype(np.int64) & (PLACES - 1), minlength=PLACES)
             texts += batch.num_rows
-        yield pa.RecordBatch.from_pydict({"place": np.flatnonzero(total >= max(8, texts // COMMON))})
+            yield pa.RecordBatch.from_arrays([
+                batch["doc_id"], batch["text_key"], pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([parity_bits(s) for s in sets], pa.list_(pa.int64())), pa.nulls(len(sets), pa.int64())], names)
+        if texts:
+            common = pa.array(np.flatnonzero(total >= max(8, texts // COMMON)))
+            empty = [pa.nulls(len(common), kind) for kind in (batch["doc_id"].type, pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*empty, common], names)
+
+    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        sketch, documents.select("doc_id").schema.add("text_key", "long").add("set_id", "long").add("n_shingles", "long")
+        .add("bits", T.ArrayType(T.LongType())).add("place", "long"))
+
 
-    found = documents.select("text").mapInArrow(count, "place long").distinct().toArrow()
+def common_places(known: DataFrame) -> np.ndarray:
+    """The common places that :func:`sketches` found, as a packed table: of bounded size."""
+    found = known.where("place is not null").select("place").distinct().toArrow()
     common = np.zeros(PLACES, dtype=bool)
     common[found["place"].to_numpy()] = True
     return np.packbits(common)
 
 
-def sketches(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """``doc_id, text_key, set_id, n_shingles, bits, keys`` for each document."""
-    common = documents.sparkSession.sparkContext.broadcast(common_places(documents, n))
+def set_keys(documents: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
+    """``key, node`` for every key of every set; equal sets are one node."""
+    shared = documents.sparkSession.sparkContext.broadcast(common)
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_common = np.unpackbits(common.value).astype(bool)
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_common = np.unpackbits(shared.value).astype(bool)
         for batch in in_pieces(batches):
-            sets = _text_sets(batch, n)
-            keys = [segment_keys(s, percent, ~is_common[s.astype(np.int64) & (PLACES - 1)]).view(np.int64) for s in sets]
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], batch["text_key"], pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([parity_bits(s) for s in sets], pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64())),
-            ], ["doc_id", "text_key", "set_id", "n_shingles", "bits", "keys"])
+            sets = {_set_id(s): s for s in _text_sets(batch, n) if len(s)}
+            keys = [segment_keys(s, percent, ~is_common[s.astype(np.int64) & (PLACES - 1)]).view(np.int64) for s in sets.values()]
+            nodes = np.repeat(np.array([*sets], dtype=np.int64), [len(k) for k in keys])
+            yield pa.RecordBatch.from_pydict({"key": np.concatenate([*keys, np.zeros(0, dtype=np.int64)]), "node": nodes})
 
-    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        sketch, documents.select("doc_id").schema.add("text_key", "long").add("set_id", "long").add("n_shingles", "long")
-        .add("bits", T.ArrayType(T.LongType())).add("keys", T.ArrayType(T.LongType())))
+    return documents.select("text").mapInArrow(index, "key long, node long")
 
 
 def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -176,15 +189,17 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     and ids are fine: links are between texts. Other columns are ignored.
     """
     shared_dir(documents.sparkSession)  # makes sure that there is a folder for checkpoints
-    known = sketches(documents, n, percent).checkpoint()
-
-    # Equal sets are one node. A key that only one node has finds nothing.
+    found = sketches(documents, n).checkpoint()
+    known = found.where("place is null").drop("place")
+
+    # The keys are dealt out once, by key. A key that only one node has finds nothing.
+    same_key = Window.partitionBy("key")
+    keys = set_keys(documents, n, percent, common_places(found)).repartition("key").distinct()
+    members = (keys.withColumns({"n": F.count("*").over(same_key), "leader": F.min("node").over(same_key)})
+               .where("n > 1").drop("n").checkpoint())
     nodes = known.where("set_id is not null").groupBy(F.col("set_id").alias("node")).agg(
-        F.min("doc_id").alias("holder"), F.first("n_shingles").alias("size"), F.first("bits").alias("bits"), F.first("keys").alias("keys"))
-    keys = nodes.select(F.explode("keys").alias("key"), "node")
-    shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("leader")).where("n > 1")
-    members = keys.join(shared.select("key", "leader"), "key").checkpoint()
-    traits = nodes.drop("keys").join(members.select("node").distinct(), "node").checkpoint()
+        F.min("doc_id").alias("holder"), F.first("n_shingles").alias("size"), F.first("bits").alias("bits"))
+    traits = nodes.join(members.select("node").distinct(), "node").checkpoint()
     sets = sets_of(documents, traits.select("node", "holder"), n).checkpoint()
     traits = traits.drop("holder")
 
@@ -201,7 +216,7 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     rest = left.alias("l").join(right.alias("r"), (F.col("l.key") == F.col("r.key")) & unlike & may_reach(percent))
     parts = connected_components(links.unionByName(similar_pairs(rest, sets, percent)))
 
-    grouped = known.drop("bits", "keys").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+    grouped = known.drop("bits").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     lowest = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("lowest"))
     return grouped.join(lowest, "component", "left").select(
