@@ -230,10 +230,10 @@ def stripped_messages(lines: DataFrame) -> DataFrame:
 def publish(messages: DataFrame, place: str | None = None, kafka: dict | None = None) -> None:
     """Write messages in line order per file: to a Kafka topic, or to a Parquet feed folder.
 
-    Rows of one file go to one task, sorted by line number, so a file's
-    messages keep their order; files need no order among themselves.
+    Tasks take ranges of files and lines, sorted, so a file's messages keep
+    their order and a long file is spread over several tasks.
     """
-    ordered = messages.repartition("file_id").sortWithinPartitions("file_id", "line_no")
+    ordered = messages.repartitionByRange("file_id", "line_no").sortWithinPartitions("file_id", "line_no")
     if kafka:
         ordered.select(F.col("key"), F.col("payload").alias("value")).write.format("kafka") \
             .options(**kafka).save()
@@ -258,30 +258,42 @@ def score_staged(model: SegmentedModel, staged: DataFrame) -> tuple[DataFrame, D
     return scored, rejects
 
 
+@dataclass
+class ScoredFiles:
+    scored: DataFrame       # one row per scored row
+    rejects: DataFrame      # rows left out, with reason and failed_column
+    predictions_path: str   # headed CSV of the predictions
+
+
 def score_batch_files(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
-    """Validate, stage and score upload batches end to end; returns the scored rows."""
+    """Validate, stage and score upload batches end to end; returns the scored rows.
+
+    :func:`score_ingested` also returns the rows left out.
+    """
     inp = batch_input(spark, data_dir).only(batch_id)
-    return score_ingested(spark, data_dir, inp, ingest_places(spark, data_dir))
+    return score_ingested(spark, data_dir, inp, ingest_places(spark, data_dir)).scored
 
 
-def score_ingested(spark: SparkSession, data_dir: str, inp: BatchInput, places: IngestPlaces) -> DataFrame:
-    """Ingest a batch, score its staged rows, write predictions and rejects."""
+def score_ingested(spark: SparkSession, data_dir: str, inp: BatchInput, places: IngestPlaces) -> ScoredFiles:
+    """Ingest a batch, score its staged rows once, and write predictions and rejects."""
     model = trained_model(spark, data_dir)
-    result = ingest(inp, places)
-    scored, rejects = score_staged(model, result.staged)
-    rejects.write.mode("errorifexists").parquet(new_version(f"{places.export}_rejects"))
-    write_csv(scored.select(*PREDICTION_COLUMNS), f"{places.export}_predictions")
-    return scored
+    kept = []
+    for name, rows in zip(("scored", "rejects"), score_staged(model, ingest(inp, places).staged)):
+        path = new_version(f"{places.export}_{name}")
+        rows.write.parquet(path)
+        kept.append(spark.read.parquet(path))
+    write_csv(kept[0].select(*PREDICTION_COLUMNS), f"{places.export}_predictions")
+    return ScoredFiles(*kept, f"{places.export}_predictions")
 
 
 def prediction_csv_sink(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
     """Scored rows written as a headed prediction CSV, read back."""
     inp = batch_input(spark, data_dir).only(batch_id)
     places = ingest_places(spark, data_dir)
-    score_ingested(spark, data_dir, inp, places)
+    path = score_ingested(spark, data_dir, inp, places).predictions_path
     schema = T.StructType([T.StructField(S.item_id, T.StringType()), T.StructField(S.outlet_id, T.StringType()),
                            T.StructField(S.label, T.DoubleType())])
-    return read_csv(spark, f"{places.export}_predictions", schema)
+    return read_csv(spark, path, schema)
 
 
 def scoring_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ Arrow's file systems instead.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -64,7 +65,8 @@ def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         return spark.createDataFrame([], LINE_SCHEMA)
     # The reader gives paths percent-encoded, the listing as they are; a plus stands for itself in them.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    raw = (spark.read.option("lineSep", "\n").text(paths)
+    as_named = [re.sub(r"([\\{}\[\]*?])", r"\\\1", p) for p in paths]  # not as patterns
+    raw = (spark.read.option("lineSep", "\n").text(as_named)
            .select(F.col("value").alias("line"), path.alias("path"),
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("_row")))
@@ -125,8 +127,8 @@ def read_batch_folders(spark: SparkSession, folders: list[str]) -> BatchFolders:
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV read with types inferred from its values; blanks and case kept."""
-    return (spark.read.option("header", "true").option("inferSchema", "true")
+    """A headed CSV read with types inferred from its values; blanks, case and carriage returns kept."""
+    return (spark.read.option("header", "true").option("inferSchema", "true").option("lineSep", "\n")
             .option("quote", '"').option("escape", '"').option("nanValue", "NaN")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .csv(path))

@@ -97,14 +97,27 @@ class StagingTable:
         return self.spark.read.schema(self.schema).parquet(path)
 
 
-def write_csv(rows: DataFrame, place: str) -> str:
-    """Write a headed CSV output as the new current version under ``place``.
+def put_in_place(spark: SparkSession, fresh: str, place: str) -> None:
+    """Make the finished output ``fresh`` what is found at ``place``.
 
-    Readers of ``place`` see the previous output replaced as a whole; older
-    versions stay on disk. An empty input still yields a header-only file.
-    Returns the version folder.
+    An earlier output there is renamed, with the time until which it counted;
+    nothing is deleted.
     """
-    path = new_version(place)
+    fs, target = _fs(spark, place)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    if fs.exists(target) and not fs.rename(target, path(f"{place}.until-{run_stamp()}")):
+        raise OSError(f"the earlier output at {place} can't be renamed")
+    if not fs.rename(path(fresh), target):
+        raise OSError(f"{fresh} can't be put at {place}")
+
+
+def write_csv(rows: DataFrame, place: str) -> None:
+    """Write a headed CSV output to the folder ``place``, replacing the previous output.
+
+    An empty input still yields a header-only file.
+    """
+    place = place.rstrip("/")
+    path = f"{place}.new-{run_stamp()}"
     rows.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
     spark = rows.sparkSession
     fs, p = _fs(spark, path)
@@ -113,10 +126,9 @@ def write_csv(rows: DataFrame, place: str) -> str:
         out = fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "part-00000-header.csv"))
         out.write(bytearray((",".join(rows.columns) + "\n").encode("utf-8")))
         out.close()
-    return path
+    put_in_place(spark, path, place)
 
 
 def read_csv(spark: SparkSession, place: str, schema: T.StructType) -> DataFrame:
-    """Read the current version of a headed CSV output (or a CSV folder itself)."""
-    path = latest_version(spark, place) or place
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    """Read a headed CSV output."""
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(place)

@@ -40,6 +40,8 @@ def test_a_new_output_supersedes_the_previous_one(spark, tmp_path):
     write_csv(spark.createDataFrame([(1, "a", 1.0)], SCHEMA), place)
     write_csv(spark.createDataFrame([(2, "b", 2.0)], SCHEMA), place)
     assert [tuple(r) for r in read_csv(spark, place, SCHEMA).collect()] == [(2, "b", 2.0)]
+    plain = spark.read.option("header", "true").option("recursiveFileLookup", "true").csv(place)  # as any other tool reads it
+    assert [r.name for r in plain.collect()] == ["b"]
 
 
 def test_empty_csv_output_is_header_only(spark, tmp_path):
