@@ -90,8 +90,10 @@ def linear(label: str) -> LinearRegression:
     return LinearRegression(featuresCol="features", labelCol=label, predictionCol=PREDICTION)
 
 
-def fit_candidate(estimator: Estimator, train: DataFrame, label: str) -> Model:
-    """Fit any regressor on the feature vectors and label of ``train``."""
+def fit_candidate(estimator: Estimator | Model, train: DataFrame, label: str) -> Model:
+    """Fit any regressor on the feature vectors and label of ``train``; one that is fitted already stays as it is."""
+    if isinstance(estimator, Model):
+        return estimator
     columns = {"featuresCol": "features", "labelCol": label}
     return estimator.fit(train, {estimator.getParam(p): c for p, c in columns.items() if estimator.hasParam(p)})
 

@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ from shelfcast.operators import regression as R
 from shelfcast.operators import segmentation as SG
 from shelfcast.operators.records import test_flag
 from shelfcast.plans.drivers import feature_losses
-from shelfcast.plans.segmented import (GRID_SCHEMA, SegmentedModel, candidates_fingerprint, data_fingerprint, default_candidates,
-                                       is_saved, model_root, search_grid, train_segmented)
+from shelfcast.plans.segmented import (GRID_SCHEMA, Groundwork, SegmentedModel, candidates_fingerprint, data_fingerprint, default_candidates,
+                                       is_saved, lay_groundwork, model_root, search_grid, train_segmented)
 from shelfcast.session import area, durable, new_run_area
 from shelfcast.sources.staging import latest_version, new_version
 from shelfcast.sources.tables import sales_history, table_path
@@ -50,8 +51,12 @@ def fit_and_save(spark: SparkSession, data_dir: str, tuned: bool = False) -> tup
     """Train on the labelled history and save under this input's model root."""
     history = sales_history(spark, data_dir)
     if tuned:
-        grid = [tuple(r) for family in (R.FOREST, R.BOOSTED) for r in searched_grid(spark, data_dir, family).collect()]
-        model = train_segmented(history, S, ks=(2,), grid=grid)
+        searches = {family: searched_grid(spark, data_dir, family) for family in (R.FOREST, R.BOOSTED)}
+        grid = [tuple(r) for path in searches.values() for r in spark.read.parquet(f"{path}/grid").collect()]
+        ground = searched_groundwork(spark, data_dir)
+        fitted = {seg: {family: DefaultParamsReader.loadParamsInstance(f"{path}/models/{seg}", spark) for family, path in searches.items()}
+                  for seg in range(len(ground.segmenter.clusterCenters()))}
+        model = train_segmented(history, S, ground=ground, grid=grid, fitted=fitted)
     else:
         model = train_segmented(history, S, ks=(2, 3, 4))
     root = model_root(spark, _history_path(data_dir), TUNED if tuned else SEGMENTED)
@@ -122,19 +127,31 @@ def _tuned_summary(spark: SparkSession, model: SegmentedModel) -> DataFrame:
         "boosted_rounds int, forest_r2 double, boosted_r2 double, train_rows bigint, test_rows bigint"))
 
 
-def searched_grid(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
-    """Scores of one family's grid for this input, searched once and then read back."""
+def searched_groundwork(spark: SparkSession, data_dir: str) -> Groundwork:
+    """Feature stages and two segments for this input, fitted once: both searches and the tuned model use them."""
+    root = model_root(spark, _history_path(data_dir), "groundwork")
+    path = latest_version(spark, root, marker="k_selection/_SUCCESS")
+    if path is None:
+        path = new_version(root)
+        lay_groundwork(sales_history(spark, data_dir), S, ks=(2,)).save(spark, path)
+    return Groundwork.load(spark, path)
+
+
+def searched_grid(spark: SparkSession, data_dir: str, family: str) -> str:
+    """Where one family's search for this input is kept: scores in ``grid``, each segment's refitted model in ``models``."""
     root = model_root(spark, _history_path(data_dir), f"grid-{family}")
-    path = latest_version(spark, root)
+    path = latest_version(spark, root, marker="grid/_SUCCESS")
     if path is None:
         path = new_version(root)
-        rows = search_grid(sales_history(spark, data_dir), family, S)
-        spark.createDataFrame(rows, GRID_SCHEMA).coalesce(1).write.parquet(path)
-    return spark.read.schema(GRID_SCHEMA).parquet(path)
+        rows, models = search_grid(sales_history(spark, data_dir), family, searched_groundwork(spark, data_dir), S)
+        for seg, model in models.items():
+            model.write().save(f"{path}/models/{seg}")
+        spark.createDataFrame(rows, GRID_SCHEMA).coalesce(1).write.parquet(f"{path}/grid")
+    return path
 
 
 def _grid_table(spark: SparkSession, data_dir: str, family: str, p1: str, p2: str) -> DataFrame:
-    return searched_grid(spark, data_dir, family).select(
+    return spark.read.parquet(f"{searched_grid(spark, data_dir, family)}/grid").select(
         "segment", F.col("p1").alias(p1), F.col("p2").alias(p2), "cv_r2", "chosen")
 
 

@@ -28,7 +28,6 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.util import DefaultParamsReader
@@ -138,7 +137,7 @@ class SegmentedModel:
             for name, fitted in e.models.items():
                 fitted.write().save(f"{root}/segments/{seg}/{name}")
         self.manifest(spark).coalesce(1).write.parquet(f"{root}/manifest")
-        spark.createDataFrame(self.k_scores, "k int, silhouette double, chosen boolean") \
+        spark.createDataFrame(self.k_scores, K_SCHEMA) \
             .coalesce(1).write.parquet(f"{root}/k_selection")
         spark.createDataFrame(self.grid_scores, GRID_SCHEMA).coalesce(1).write.parquet(f"{root}/tuning")
         spark.createDataFrame([(json.dumps(asdict(self.spec)),)], "spec string") \
@@ -174,6 +173,7 @@ class SegmentedModel:
 SAVED_MARKER = "spec/_SUCCESS"
 MANIFEST_SCHEMA = ("segment int, k int, family string, forest_r2 double, boosted_r2 double, "
                    "train_rows bigint, test_rows bigint, score double, tuning string, scores string")
+K_SCHEMA = "k int, silhouette double, chosen boolean"
 GRID_SCHEMA = "segment int, family string, p1 int, p2 int, cv_r2 double, chosen boolean"
 
 
@@ -209,7 +209,7 @@ def default_candidates(label: str, seed: int = 1, tuning: dict | None = None) ->
 
 
 def _fit_segment(seg: int, train: DataFrame, test: DataFrame, label: str, seed: int,
-                 grid: list[tuple], candidates: dict[str, Estimator] | None) -> SegmentEntry:
+                 grid: list[tuple], candidates: dict[str, Estimator | Model] | None) -> SegmentEntry:
     tr = train.where(F.col(SG.SEGMENT) == seg).drop(SG.SEGMENT)
     te = test.where(F.col(SG.SEGMENT) == seg).drop(SG.SEGMENT)
     tuning = {g[1]: [g[2], g[3]] for g in grid if g[0] == seg and g[5]}
@@ -221,65 +221,96 @@ def _fit_segment(seg: int, train: DataFrame, test: DataFrame, label: str, seed:
     return SegmentEntry(seg, models, scores, tuning=tuning)
 
 
-def search_grid(labelled: DataFrame, family: str, spec: RecordSpec = RETAIL, k: int = 2, seed: int = 1,
-                split_seed: int = 100) -> list[tuple]:
-    """Cross-validated scores of one family's grid for each of ``k`` segments, as rows of ``GRID_SCHEMA``."""
-    train_rows, _ = prepare_split(labelled, spec, split_seed, with_folds=True)
+@dataclass
+class Groundwork:
+    """What all candidates of a model share: feature stages and segmenter, fitted on the training rows."""
+
+    features: PipelineModel
+    segmenter: KMeansModel
+    k_scores: list[tuple[int, float | None, bool]]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.features.write().save(f"{path}/features")
+        self.segmenter.write().save(f"{path}/segmenter")
+        spark.createDataFrame(self.k_scores, K_SCHEMA).coalesce(1).write.parquet(f"{path}/k_selection")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Groundwork:
+        scores = [tuple(r) for r in spark.read.parquet(f"{path}/k_selection").collect()]
+        return cls(PipelineModel.load(f"{path}/features"), KMeansModel.load(f"{path}/segmenter"), scores)
+
+
+def lay_groundwork(labelled: DataFrame, spec: RecordSpec = RETAIL, ks: tuple[int, ...] = (2, 3, 4), seed: int = 1,
+                   split_seed: int = 100) -> Groundwork:
+    """Fit the feature stages and the best segmenter on the training rows of ``labelled``."""
+    train_rows, _ = prepare_split(labelled, spec, split_seed)
     features = FE.fit_features(train_rows, spec)
-    train_f = durable(features.transform(train_rows).select(spec.key, spec.label, FE.FEATURES, "fold"))
-    segmenter = SG.select_k(train_f, (k,), seed)[0].model
-    train_s = SG.assign(segmenter, train_f).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = durable(features.transform(train_rows).select(spec.key, FE.FEATURES))
+    try:
+        choices = SG.select_k(vectors, ks, seed)
+    finally:
+        vectors.unpersist()
+    chosen = next(c for c in choices if c.chosen)
+    return Groundwork(features, chosen.model, [(c.k, c.silhouette, c.chosen) for c in choices])
+
+
+def search_grid(labelled: DataFrame, family: str, ground: Groundwork, spec: RecordSpec = RETAIL, seed: int = 1,
+                split_seed: int = 100) -> tuple[list[tuple], dict[int, Model]]:
+    """Cross-validate one family's grid in each segment, and refit the best setting on all its training rows.
+
+    Returns the scores as rows of ``GRID_SCHEMA``, and each segment's model.
+    """
+    train_rows, _ = prepare_split(labelled, spec, split_seed, with_folds=True)
+    segmented = SG.assign(ground.segmenter, ground.features.transform(train_rows))
+    train_s = durable(segmented.select(spec.key, spec.label, FE.FEATURES, "fold", SG.SEGMENT))
     search = R.tune_forest if family == R.FOREST else R.tune_boosted
+
+    def best_of(seg: int) -> tuple[list[tuple], Model]:
+        part = train_s.where(F.col(SG.SEGMENT) == seg).drop(SG.SEGMENT)
+        results = search(part, spec.label, seed)
+        chosen = next(g.params for g in results if g.chosen)
+        model = default_candidates(spec.label, seed, {family: chosen})[family].fit(part)
+        return [(seg, family, *g.params, g.cv_r2, g.chosen) for g in results], model
+
+    k = len(ground.segmenter.clusterCenters())
     try:
-        parts = [train_s.where(F.col(SG.SEGMENT) == seg).drop(SG.SEGMENT) for seg in range(k)]
         with ThreadPoolExecutor(k) as pool:
-            found = list(pool.map(lambda part: search(part, spec.label, seed), parts))
+            found = list(pool.map(best_of, range(k)))
     finally:
         train_s.unpersist()
-        train_f.unpersist()
-    return [(seg, family, *g.params, g.cv_r2, g.chosen) for seg, results in enumerate(found) for g in results]
+    return [row for rows, _ in found for row in rows], {seg: model for seg, (_, model) in enumerate(found)}
 
 
 def train_segmented(labelled: DataFrame, spec: RecordSpec = RETAIL, ks: tuple[int, ...] = (2, 3, 4),
-                    seed: int = 1, split_seed: int = 100, grid: list[tuple] = (),
-                    candidates: dict[str, Estimator] | None = None) -> SegmentedModel:
+                    seed: int = 1, split_seed: int = 100, candidates: dict[str, Estimator] | None = None,
+                    ground: Groundwork | None = None, grid: list[tuple] = (), fitted: dict[int, dict[str, Model]] | None = None) -> SegmentedModel:
     """Fit the whole model on labelled rows (label never imputed).
 
     Features are fitted on training rows only; k is chosen by silhouette on
     the training vectors; each segment fits all candidates (in parallel
     threads, each a distributed MLlib fit) and keeps the champion by test R².
     ``candidates`` are named regressors of any kind, the preferred one first;
-    by default :func:`default_candidates`.
-    ``grid`` holds the results of :func:`search_grid`; its chosen points are used.
+    by default :func:`default_candidates`. After a search, ``ground``, ``grid``
+    and ``fitted`` are what it was based on, its scores, and its models by
+    segment and family, which are not fitted again.
     """
-    train_rows, test_rows = prepare_split(labelled, spec, split_seed)
-    features = FE.fit_features(train_rows, spec)
-    cols = [spec.key, spec.label, FE.FEATURES]
+    ground = ground or lay_groundwork(labelled, spec, ks, seed, split_seed)
     # Every fit below passes over these rows many times: write them once.
-    train_f = durable(features.transform(train_rows).select(*cols))
-    test_f = durable(features.transform(test_rows).select(spec.key, spec.label, FE.FEATURES))
+    train_s, test_s = (durable(SG.assign(ground.segmenter, ground.features.transform(rows)).select(spec.key, spec.label, FE.FEATURES, SG.SEGMENT))
+                       for rows in prepare_split(labelled, spec, split_seed))
     try:
-        choices = SG.select_k(train_f, ks, seed)
-        chosen = next(c for c in choices if c.chosen)
-        train_s = SG.assign(chosen.model, train_f).persist(StorageLevel.MEMORY_AND_DISK)
-        test_s = SG.assign(chosen.model, test_f).persist(StorageLevel.MEMORY_AND_DISK)
-        train_f.unpersist()
-        test_f.unpersist()
         counts = _segment_counts(train_s, test_s)
-        k = len(chosen.model.clusterCenters())
-        with ThreadPoolExecutor(max(k, 1)) as pool:
-            jobs = {seg: pool.submit(_fit_segment, seg, train_s, test_s, spec.label, seed, grid, candidates)
+        k = len(ground.segmenter.clusterCenters())
+        with ThreadPoolExecutor(k) as pool:
+            jobs = {seg: pool.submit(_fit_segment, seg, train_s, test_s, spec.label, seed, grid, (fitted or {}).get(seg, candidates))
                     for seg in range(k)}
             segments = {seg: job.result() for seg, job in jobs.items()}
         for seg, e in segments.items():
             e.train_rows, e.test_rows = counts.get(seg, (0, 0))
+    finally:
         train_s.unpersist()
         test_s.unpersist()
-    finally:
-        train_f.unpersist()
-        test_f.unpersist()
-    k_scores = [(c.k, c.silhouette, c.chosen) for c in choices]
-    return SegmentedModel(features, chosen.model, segments, k_scores, spec, list(grid))
+    return SegmentedModel(ground.features, ground.segmenter, segments, ground.k_scores, spec, list(grid))
 
 
 def train_and_score(table: DataFrame, spec: RecordSpec, place: str, **settings) -> DataFrame:
