@@ -21,7 +21,7 @@ from shelfcast.plans.modeling import trained_model
 from shelfcast.plans.segmented import SegmentedModel, data_fingerprint
 from shelfcast.session import area, run_stamp
 from shelfcast.sources.contract import FileContract, contract_columns, load_contract
-from shelfcast.sources.staging import StagingTable, new_version, read_csv, write_csv
+from shelfcast.sources.staging import DocumentStore, StagingTable, new_version, read_csv, write_csv
 from shelfcast.sources.tables import batch_files, batch_lines, file_contract, table_path
 from shelfcast.spec import RETAIL
 
@@ -210,6 +210,20 @@ def staging_overwrite(spark: SparkSession, data_dir: str, batch_id: int | None =
     return staging.read()
 
 
+def staging_document_store(spark: SparkSession, data_dir: str, batch_id: int | None = None, store: DocumentStore | None = None,
+                           collection: str = "staged_records") -> DataFrame:
+    """Replace a collection of an outside store with the accepted rows and read it back.
+
+    The default store is a folder of JSON documents beside the staging table.
+    """
+    inp = batch_input(spark, data_dir).only(batch_id)
+    store = store or DocumentStore("json", {"path": f"{ingest_places(spark, data_dir).staging}_documents"})
+    verdicts = V.file_verdicts(inp.manifest, inp.lines, inp.contract)
+    schema = staged_schema(inp.contract)
+    store.replace(V.accepted_rows(inp.manifest, inp.lines, verdicts, inp.contract).select(*schema.names), collection)
+    return store.read(spark, collection, schema)
+
+
 def staging_export_csv(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
     """Stage, export the staged rows as a headed CSV, and read the CSV back."""
     inp = batch_input(spark, data_dir).only(batch_id)

@@ -337,14 +337,14 @@ def _segment_counts(train_s: DataFrame, test_s: DataFrame) -> dict[int, tuple[in
 # -- model store -----------------------------------------------------------------
 
 def data_fingerprint(spark: SparkSession, path: str) -> str:
-    """Identify a dataset by its path, total size and latest modification time."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(hpath)
-    summary = fs.getContentSummary(hpath)
-    key = f"{fs.makeQualified(hpath).toString()}|{summary.getLength()}|{status.getModificationTime()}"
-    return hashlib.sha1(key.encode()).hexdigest()[:16]
+    """Identify a dataset by its path and by the name, size and modification time of every file in it."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    listing, files = fs.listFiles(root, True), []
+    while listing.hasNext():
+        file = listing.next()
+        files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha1(repr((fs.makeQualified(root).toString(), sorted(files))).encode()).hexdigest()[:16]
 
 
 def candidates_fingerprint(candidates: dict[str, Estimator]) -> str:

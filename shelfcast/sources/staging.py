@@ -1,4 +1,4 @@
-"""Staging table and CSV sinks.
+"""Staging table, document stores and CSV sinks.
 
 The staging table is a folder of versions. A replace writes a complete new
 version beside the old ones; Spark's committer marks it with ``_SUCCESS``
@@ -10,6 +10,8 @@ retention is left to the operator.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -132,3 +134,35 @@ def write_csv(rows: DataFrame, place: str) -> None:
 def read_csv(spark: SparkSession, place: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV output."""
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(place)
+
+
+@dataclass(frozen=True)
+class DocumentStore:
+    """A store outside Spark, chosen by the name and options of its data source.
+
+    With a ``path`` among the options a collection is a folder in it, such as
+    one of JSON documents. Other sources get the collection's name as the
+    option ``collection`` and replace its content themselves.
+    """
+
+    source: str = "json"
+    options: dict[str, str] = field(default_factory=dict)
+
+    def replace(self, rows: DataFrame, collection: str) -> None:
+        """Make ``rows`` the whole content of the collection."""
+        if "path" not in self.options:
+            rows.write.format(self.source).options(**self.options, collection=collection).mode("overwrite").save()
+            return
+        place = f"{self.options['path'].rstrip('/')}/{collection}"
+        fresh = f"{place}.new-{run_stamp()}"
+        rows.write.format(self.source).options(**self._others()).save(fresh)
+        put_in_place(rows.sparkSession, fresh, place)
+
+    def read(self, spark: SparkSession, collection: str, schema: T.StructType) -> DataFrame:
+        """The collection's rows in the columns of ``schema``; what else the store adds is left out."""
+        if "path" not in self.options:
+            return spark.read.format(self.source).schema(schema).options(**self.options, collection=collection).load()
+        return spark.read.format(self.source).schema(schema).options(**self._others()).load(f"{self.options['path'].rstrip('/')}/{collection}")
+
+    def _others(self) -> dict[str, str]:
+        return {k: v for k, v in self.options.items() if k != "path"}

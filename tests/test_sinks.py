@@ -1,10 +1,15 @@
 """Staging replacement laws and exact CSV round trips."""
 
 import math
+import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import types as T
 
-from shelfcast.sources.staging import StagingTable, read_csv, write_csv
+from shelfcast.plans import ingest
+from shelfcast.plans.segmented import data_fingerprint
+from shelfcast.sources.staging import DocumentStore, StagingTable, read_csv, write_csv
 
 SCHEMA = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("name", T.StringType()),
                        T.StructField("x", T.DoubleType())])
@@ -50,3 +55,32 @@ def test_empty_csv_output_is_header_only(spark, tmp_path):
     text = "".join(p.read_text() for p in (tmp_path / "empty").rglob("part-*"))
     assert text == "file_id,name,x\n"
     assert read_csv(spark, path, SCHEMA).count() == 0
+
+
+@pytest.mark.parametrize("source", ["json", "orc", "parquet"])
+def test_document_store_replaces_a_collection_and_keeps_every_value(spark, tmp_path, source):
+    store = DocumentStore(source, {"path": str(tmp_path), "compression": "gzip" if source == "json" else "zlib" if source == "orc" else "snappy"})
+    # Made-up values that stress text and doubles.
+    rows = [(1, " Pâtisserie \r\n\t\"x\" ", math.inf), (1, "", -math.inf), (1, "", -math.inf), (2, None, None), (None, "\u2028", 1e-300)]
+    for content in ([(9, "old", 0.0)], rows, rows):
+        store.replace(spark.createDataFrame(content, SCHEMA), "items")
+    assert Counter(map(tuple, store.read(spark, "items", SCHEMA).collect())) == Counter(rows)
+    store.replace(spark.createDataFrame([], SCHEMA), "items")
+    assert store.read(spark, "items", SCHEMA).count() == 0
+
+
+def test_staged_rows_come_back_from_the_document_store(spark, sf001):
+    staged = ingest.staging_overwrite(spark, sf001)
+    stored = ingest.staging_document_store(spark, sf001)
+    assert stored.dtypes == staged.dtypes and staged.count() == stored.count() > 0
+    assert staged.exceptAll(stored).count() == 0
+
+
+def test_a_file_rewritten_in_place_changes_the_key_of_its_data(spark, tmp_path):
+    part = tmp_path / "part-0"
+    part.write_text("aaa")
+    before, folder = data_fingerprint(spark, str(tmp_path)), tmp_path.stat()
+    part.write_text("bbb")
+    os.utime(part, (1e9, 1e9))
+    os.utime(tmp_path, ns=(folder.st_atime_ns, folder.st_mtime_ns))
+    assert data_fingerprint(spark, str(tmp_path)) != before
