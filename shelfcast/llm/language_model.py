@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -32,7 +33,7 @@ ROUNDS = 4
 LEARNER_SUBWORDS = 2_000_000
 #: Windows in a training step.
 STEP_WINDOWS = 256
-#: Few texts are passed over repeatedly until this number of steps is reached.
+#: Each task passes over few texts repeatedly, until about this number of steps is reached in all.
 LEAST_STEPS = 1000
 #: Weights are summed as multiples of this, so that their mean doesn't depend on the order of the tasks.
 WEIGHT_UNIT = 2.0**-20
@@ -40,6 +41,8 @@ WEIGHT_UNIT = 2.0**-20
 END = b""
 #: Text whose words are divided into subwords together, and the number of texts scored at once.
 PIECE_BYTES, SCORED_TEXTS = 1 << 22, 400
+#: Words that are divided into subwords at once: what the tokenizer returns takes a hundred times their size.
+CODED_WORDS = 10_000
 #: Text whose windows are shuffled together for training.
 LEARNED_BYTES = 1 << 21
 
@@ -49,12 +52,21 @@ def text_words(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").lower().split(), END]
 
 
+@lru_cache(maxsize=1)
+def parsed(tokenizer: str) -> Tokenizer:
+    """The tokenizer from the content of its file, parsed once in a process."""
+    return Tokenizer.from_str(tokenizer)
+
+
 def subword_ids(coder: Tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Subword ids of all words in a row, and each word's number of them."""
-    coded = coder.encode_batch_fast([" " + w.decode() for w in words], add_special_tokens=False)
-    parts = [c.ids for c in coded]
-    lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
-    return np.fromiter(chain.from_iterable(parts), dtype=np.int64, count=int(lengths.sum())), lengths
+    ids, lengths = [np.zeros(0, dtype=np.int64)], np.zeros(len(words), dtype=np.int64)
+    for at in range(0, len(words), CODED_WORDS):
+        coded = coder.encode_batch_fast([" " + w.decode() for w in words[at:at + CODED_WORDS]], add_special_tokens=False)
+        parts = [c.ids for c in coded]
+        lengths[at:at + CODED_WORDS] = list(map(len, parts))
+        ids.append(np.fromiter(chain.from_iterable(parts), dtype=np.int64))
+    return np.concatenate(ids), lengths
 
 
 class Subwords:
@@ -74,7 +86,7 @@ class Subwords:
         """Ranks of all texts in a row, where each text's begin and end, and what their subwords add to its score."""
         different = list(set(chain.from_iterable(texts)) - {END})
         place = {w: i for i, w in enumerate([*different, END])}
-        ids, lengths = subword_ids(Tokenizer.from_str(self.tokenizer), different)
+        ids, lengths = subword_ids(parsed(self.tokenizer), different)
         ranks = np.append(self.rank[ids], RANKS - 2)
         rest = np.append(self.given_rank[ids], 0)
         lengths = np.append(lengths, 1)
@@ -113,7 +125,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 def count_subwords(counts: DataFrame, tokenizer: str) -> np.ndarray:
     """How often each subword stands in the corpus with the word ``counts``, by its id."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = Tokenizer.from_str(tokenizer)
+        coder = parsed(tokenizer)
         total = np.zeros(coder.get_vocab_size(), dtype=np.int64)
         for batch in batches:
             ids, lengths = subword_ids(coder, batch["word"].to_pylist())
@@ -123,7 +135,7 @@ def count_subwords(counts: DataFrame, tokenizer: str) -> np.ndarray:
 
     words = counts.where(F.col("word") != F.lit(END))
     summed = words.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(Tokenizer.from_str(tokenizer).get_vocab_size(), dtype=np.int64)
+    total = np.zeros(parsed(tokenizer).get_vocab_size(), dtype=np.int64)
     total[summed["id"].to_numpy()] = summed["n"].to_numpy()
     return total
 
@@ -132,14 +144,13 @@ def train(training: DataFrame, subwords: Subwords, n_subwords: int) -> Attention
     """The attention model after learning from every text of ``training``; they hold about ``n_subwords`` in all."""
     model = AttentionModel()
     steps_a_pass = max(1, -(-n_subwords // (STEP_WINDOWS * WINDOW)))
-    rounds = ROUNDS if steps_a_pass >= LEAST_STEPS else 1
-    learners = -(-n_subwords // (rounds * LEARNER_SUBWORDS)) if rounds > 1 else 1
+    learners = max(1, -(-n_subwords // (ROUNDS * LEARNER_SUBWORDS)))
     passes = -(-LEAST_STEPS // steps_a_pass)
-    expected = passes * steps_a_pass / (rounds * learners)  # steps of a task in a round
+    expected = passes * steps_a_pass / (ROUNDS * learners)  # steps of a task in a round
     names, sizes = list(model.p), [v.size for v in model.p.values()]
     key = F.xxhash64("doc_id", "text")
 
-    for turn in range(rounds):
+    for turn in range(ROUNDS):
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rng, seen = np.random.default_rng(11), 0
 
@@ -150,7 +161,7 @@ def train(training: DataFrame, subwords: Subwords, n_subwords: int) -> Attention
                 for part in coded if passes == 1 else list(coded) * passes:
                     x, y, scored = windows(*part, stride=WINDOW)
                     for rows in np.array_split(rng.permutation(len(x)), -(-len(x) // STEP_WINDOWS)):
-                        yield (turn + min(1.0, seen / expected)) / rounds, x[rows], y[rows], scored[rows]
+                        yield (turn + min(1.0, seen / expected)) / ROUNDS, x[rows], y[rows], scored[rows]
                         seen += 1
 
             weights = np.concatenate([v.ravel() for v in model.fit(steps()).p.values()])
@@ -159,7 +170,7 @@ def train(training: DataFrame, subwords: Subwords, n_subwords: int) -> Attention
                 summed = np.append(np.rint(weights / WEIGHT_UNIT).astype(np.int64), 1) * seen
                 yield pa.RecordBatch.from_pydict({"place": np.arange(len(summed)), "weight": summed})
 
-        part = training.select("doc_id", "text").where(F.pmod(key, F.lit(rounds)) == turn)
+        part = training.select("doc_id", "text").where(F.pmod(key, F.lit(ROUNDS)) == turn)
         learned = (part.repartition(learners, key).sortWithinPartitions(key).select("text")
                    .mapInArrow(learn, "place long, weight long").groupBy("place").agg(F.sum("weight").alias("weight")).toArrow())
         if learned.num_rows:
