@@ -6,13 +6,15 @@ attributes and in those of the elements around it, and by its depth and
 siblings. Boosted trees give the odds that it belongs to the article. The choice is made for the
 whole tree at once: below something left out nothing is taken in again.
 
-The trees are trained on pages that say themselves where their article is
-(with ``article`` or ``main``), from a bounded sample.
+The trees are trained on a bounded sample of pages that say themselves where
+their article is (with ``article`` or ``main``) and on a few made-up layouts.
+These marks are hidden from the trees, so they also find articles without.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from zlib import crc32
@@ -42,6 +44,22 @@ AROUND = set("""ad ads advert advertisement aside banner breadcrumb breadcrumbs
     header menu nav navbar navigation newsletter notice popup promo recommended related reply replies share sharing sidebar
     signup social sponsor sponsored subscribe toolbar widget""".split())
 
+#: Elements with which a page says itself where its article is: they give the labels, so they are no features.
+MARKS = {"article", "main"}
+#: How far the log-odds must speak against something in the article for it to be left out.
+LEAVING = 3.0
+#: Made-up pages in common layouts, to learn from beside the real ones; "..." stands for a paragraph.
+LAYOUTS = (
+    "<div id=header>Site</div><ul class=menu><li><a>One</a><li><a>Two</a></ul><article><div id=content><h1>Title</h1>...</div></article>"
+    "<div class=sidebar><h3>More</h3><ul><li><a>Link</a><li><a>Link</a></ul></div><div id=footer>All rights reserved</div>",
+    "<header><h1>Site</h1></header><nav><a>One</a> <a>Two</a></nav><article><section class=post><h2>Title</h2>...</section></article>"
+    "<div class=comments><p>A reader wrote this.</p><p>Another answered.</p></div><aside><p>Read next</p></aside><footer><p>Contact</p></footer>",
+    "<table><tr><td class=navigation><a>One</a><br><a>Two</a></td><td><article><div class=text>...</div></article></td></tr></table><p class=footer>Imprint</p>",
+    "<div class=wrap><div class=banner>Buy now</div><div class=cookie-notice><p>This site uses cookies.</p></div><article><div class=entry>"
+    "<h1>Title</h1>...<blockquote>...</blockquote>...<ul><li>First point</li><li>Second point</li></ul></div></article><div class=related><a>Other</a></div></div>",
+    "<article><div>...</div></article><form class=newsletter><p>Subscribe to the letter.</p></form>",
+)
+
 TOKEN_PLACES = 64
 _NUMBERS = 9
 
@@ -125,7 +143,7 @@ class PageTree(HTMLParser):
             up = self.parent[i]
             depth[i] = depth[up] + 1
             children.setdefault(up, []).append(i)
-            for token in self.tokens[i]:
+            for token in self.tokens[i] - MARKS:
                 x[i, _NUMBERS + crc32(token.encode()) % TOKEN_PLACES] = 1
             x[i, _NUMBERS + TOKEN_PLACES:] = np.maximum(x[up, _NUMBERS + TOKEN_PLACES:], x[up, _NUMBERS:_NUMBERS + TOKEN_PLACES])
         for i in range(n - 1, 0, -1):
@@ -135,7 +153,8 @@ class PageTree(HTMLParser):
         for same in children.values():
             siblings[same], place[same] = len(same), np.arange(len(same)) / len(same)
             tags = [self.tags[i] for i in same]
-            alike[same] = [tags.count(t) for t in tags] if len(tags) < 1000 else len(tags)
+            count = Counter(tags)
+            alike[same] = [count[t] for t in tags]
         x[:, :_NUMBERS] = np.column_stack([np.log1p(own), np.log1p(chars), chars / below, links / (chars + 1), chars / (chars[0] + 1),
                                            depth, np.log1p(siblings), place + full, np.log1p(alike)])
         return x
@@ -144,7 +163,7 @@ class PageTree(HTMLParser):
         """Which nodes belong to the article, by the page's own marks; None if it has none."""
         inside = np.zeros(len(self.parent), dtype=bool)
         for i in range(1, len(inside)):
-            starts = self.tags[i] in ("article", "main")
+            starts = self.tags[i] in MARKS
             inside[i] = (inside[self.parent[i]] or starts) and not (self.tokens[i] & AROUND and not starts)
         return inside if inside.any() else None
 
@@ -153,6 +172,8 @@ class PageTree(HTMLParser):
 
         A node is before the article, in it, or left out of it; its children
         can be the same or one further, so nothing left out is entered again.
+        Leaving something out of the article takes more than even odds, as
+        headings and other short elements belong to what they stand in.
         """
         n = len(self.parent)
         gain = np.zeros((n, 3))
@@ -160,10 +181,10 @@ class PageTree(HTMLParser):
         best = gain.copy()
         for i in range(n - 1, 0, -1):
             before, inside, out = best[i]
-            best[self.parent[i]] += max(before, inside), max(inside, out), out
+            best[self.parent[i]] += max(before, inside), max(inside, out - LEAVING), out
         state = np.zeros(n, dtype=int)
         for i in range(1, n):
-            state[i] = (0 if best[i, 0] >= best[i, 1] else 1, 1 if best[i, 1] > best[i, 2] else 2, 2)[state[self.parent[i]]]
+            state[i] = (0 if best[i, 0] >= best[i, 1] else 1, 1 if best[i, 1] > best[i, 2] - LEAVING else 2, 2)[state[self.parent[i]]]
         parts = (re.sub(r"\s+", " ", "".join(pieces)).strip() for node, pieces in self.blocks if state[node] == 1)
         return " ".join(p for p in parts if p)
 
@@ -211,13 +232,27 @@ class BoostedTrees:
         return total
 
 
+def made_up_pages() -> list[str]:
+    """Every layout with short and long articles."""
+    words = "the river runs past old mills and quiet fields where nobody has worked for many years ".split()
+    paragraph = lambda n: f"<p>{' '.join(words[i % len(words)] for i in range(n))}.</p>"
+    heading = lambda level, n: f"<h{level}>{' '.join(words[1:1 + n])}</h{level}>"
+    part = lambda n, k: "".join(heading(1 + (i > 0), 1 + (n + i) % 5) + paragraph(n) + paragraph(n // 2) for i in range(k))
+    return [f"<html><body>{layout.replace('...', part(n, k))}</body></html>" for layout in LAYOUTS for n, k in ((12, 1), (40, 1), (30, 3), (45, 1), (90, 8))]
+
+
 def train(pages: DataFrame, limit: int = SAMPLE_PAGES) -> BoostedTrees:
-    """Trees that learned from at most ``limit`` pages (``url``, ``html``) with marked articles."""
-    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]")).select("url", "html")
-    sample = marked.orderBy(F.xxhash64("url"), "url").limit(limit)
+    """Trees that learned from at most ``limit`` pages (``url``, ``html``) with marked articles, and from made-up ones.
+
+    The sample is chosen by a hash of the address; only its pages are sent to
+    the driver.
+    """
+    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
+    urls = [r.url for r in marked.select("url").where("url is not null").distinct().orderBy(F.xxhash64("url"), "url").limit(limit).collect()]
+    chosen = marked.where(F.col("url").isin(urls)).select("html").limit(limit).collect() if urls else []
     xs, ys = [np.zeros((1, _NUMBERS + 2 * TOKEN_PLACES), dtype=np.float32)], [np.zeros(1, dtype=bool)]
-    for row in sample.collect():
-        page = PageTree(row.html)
+    for html in [*(r.html for r in chosen), *made_up_pages()]:
+        page = PageTree(html)
         labels = page.labels()
         if labels is not None:
             xs.append(page.features())

@@ -64,16 +64,17 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def follow_the_leader(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
     """Weights after passing ``EPOCHS`` times over (features, values, label) triples."""
-    z, n, w = np.zeros(BUCKETS), np.zeros(BUCKETS), np.zeros(BUCKETS)
+    z, n = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    leader = lambda z, n: -(z - np.sign(z) * L1) / ((BETA + np.sqrt(n)) / ALPHA + L2) * (np.abs(z) > L1)
     for _ in range(EPOCHS):
         for index, value, label in examples:
             zi, ni = z[index], n[index]
-            wi = -(zi - np.sign(zi) * L1) / ((BETA + np.sqrt(ni)) / ALPHA + L2) * (np.abs(zi) > L1)
+            wi = leader(zi, ni)
             error = 1 / (1 + np.exp(-np.clip(wi @ value, -35, 35))) - label
             gradient = error * value
             step = (np.sqrt(ni + gradient**2) - np.sqrt(ni)) / ALPHA
-            z[index], n[index], w[index] = zi + gradient - step * wi, ni + gradient**2, wi
-    return w
+            z[index], n[index] = zi + gradient - step * wi, ni + gradient**2
+    return leader(z, n)
 
 
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -233,3 +233,13 @@ def test_preference_prompt_ends_where_the_sides_part(spark):
     assert sorted((r.part, r.turn) for r in got) == [("chosen", 1), ("prompt", 0), ("rejected", 1)]
     chosen = next(r for r in got if r.part == "chosen")
     assert chosen.text[chosen.loss_from:] == "good" + preference.TURN_END
+
+
+def test_page_texts_without_any_marked_article(spark):
+    # Made-up pages in which nothing but the layout tells the article.
+    story = [f"<h1>Story {i}</h1><p>{'some words of the story ' * 20}</p><p>{'more of it ' * 15}</p>" for i in range(30)]
+    around = "<html><body><div class=nav><a>Home</a><a>News</a></div><div id=content>{}</div><div class=footer>Imprint</div></body></html>"
+    pages = spark.createDataFrame([(f"u{i}", around.format(s)) for i, s in enumerate(story)] + [(None, None), ("u", "")], "url string, html string")
+    got = Counter((r.url, r.text) for r in html_text.with_main_text(pages, html_text.train(pages)).collect())
+    text = lambda i: f"Story {i} {'some words of the story ' * 20}{'more of it ' * 15}".strip()
+    assert got == Counter([(f"u{i}", text(i)) for i in range(30)] + [(None, ""), ("u", "")])
