@@ -10,6 +10,7 @@ reaches it. Queries go out in blocks of bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,10 @@ BINS = 256
 GROUP = 16
 #: Vectors scored at once: bounds the memory of a task.
 SCORED_AT_ONCE = 2048
-#: Larger quantised components could overflow a score.
-LARGEST = 1 << 24
+#: Vectors with a quantised component from here on are searched apart, so that few of them don't slow down the rest.
+LARGE = 1 << 24
+#: Scores beyond this, either way, count as this.
+HIGHEST = 1 << 61
 
 
 def quantised(vectors: pa.Array, width: int, scale: float) -> np.ndarray:
@@ -38,6 +41,23 @@ def quantised(vectors: pa.Array, width: int, scale: float) -> np.ndarray:
     return out
 
 
+def wrapped(values: np.ndarray) -> np.ndarray:
+    """Whole numbers of any size as 64-bit integers, modulo 2**64."""
+    rest = np.fmod(values, 2.0**64)
+    return np.where(rest >= 2.0**63, rest - 2.0**64, np.where(rest < -2.0**63, rest + 2.0**64, rest)).astype(np.int64)
+
+
+def wide_product(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The matrix product in 64-bit integers, held at ``HIGHEST``.
+
+    Integer sums are right modulo 2**64 whatever overflows on the way; the
+    product in doubles tells which results lie beyond.
+    """
+    near = rows @ columns
+    exact = np.clip(wrapped(rows) @ wrapped(columns), -HIGHEST, HIGHEST)
+    return np.where(np.abs(near) < 2.0 * HIGHEST, exact, np.where(near > 0, HIGHEST, -HIGHEST))
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int, scale: float = 64.0) -> DataFrame:
     """The ``k`` highest-scoring vectors for each query, ties to the smaller ``vec_id``.
 
@@ -46,37 +66,45 @@ def nearest(vectors: DataFrame, is_query: Column, k: int, scale: float = 64.0) -
     ``query_id, rank, vec_id, score``; fewer than ``k`` rows if there are
     fewer other vectors.
 
-    Vectors that are null, or hold a null, NaN or infinite component (or one
-    of 2**24 or more after scaling), take no part, nor do rows without an id.
+    Vectors that are null, or hold a null, NaN or infinite component, take no
+    part, nor do rows without an id. Scores beyond 2**61 count as 2**61.
     Vectors of different lengths are compared as if filled up with zeros.
     Repeated rows are neighbours each; as queries they count once, and rows
     with the query's own id are never its neighbours.
     """
     spark = vectors.sparkSession
-    fits = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < LARGEST))
-    usable = vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & F.coalesce(fits, F.lit(False)))
+    size = lambda x: F.abs(x.cast("double") * scale)
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (size(x) < float("inf")))
+    usable = vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)))
     queries = usable.where(is_query).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    width, largest = usable.agg(
-        F.max(F.size("embedding")), F.max(F.array_max(F.transform("embedding", lambda x: F.abs(x.cast("double")))))).first()
-    largest = int(np.ceil((largest or 0) * scale)) + 1
-    blocks = -(-queries.count() // QUERY_BLOCK)
-    results = [_block(spark, usable, queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i), width or 0, largest, k, scale)
-               for i in range(blocks)]
+    is_large = F.exists("embedding", lambda x: size(x) >= LARGE)
+    found = usable.groupBy(is_large.alias("large")).agg(
+        F.max(F.size("embedding")).alias("width"), F.max(F.array_max(F.transform("embedding", size))).alias("largest")).collect()
+    width = max((r["width"] for r in found), default=0)
+    largest = {r["large"]: float(np.ceil(r["largest"] or 0)) + 1 for r in found}
+    results = []
+    for rows_large in largest:
+        for asked_large in largest:
+            asked = queries.where(is_large == asked_large)
+            blocks = -(-asked.count() // QUERY_BLOCK)
+            results += [_block(spark, usable.where(is_large == rows_large), asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i),
+                               width, largest[rows_large], k, scale) for i in range(blocks)]
     if not results:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    result = results[0]
-    for other in results[1:]:
-        result = result.unionByName(other)
-    return result
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (reduce(DataFrame.unionByName, results).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
 
 
-def _block(spark, usable: DataFrame, queries: DataFrame, width: int, largest: int, k: int, scale: float) -> DataFrame:
-    """Neighbours for one block of queries."""
+def _block(spark, usable: DataFrame, queries: DataFrame, width: int, largest: float, k: int, scale: float) -> DataFrame:
+    """Scores that can be among the ``k`` highest for one block of queries; no component of ``usable`` exceeds ``largest``."""
     asked = queries.toArrow()
     ids = asked["vec_id"].to_numpy()
     matrix = quantised(asked["embedding"].combine_chunks(), width, scale)
-    reach = np.abs(matrix).sum(axis=1).astype(np.int64) * largest  # no score lies beyond it
-    exact = np.float32 if reach.max(initial=0) < 1 << 24 else np.float64 if reach.max(initial=0) < 1 << 53 else np.int64
+    bound = np.abs(matrix).sum(axis=1) * largest * (1 + 2.0**-40)
+    reach = np.ceil(np.minimum(bound, HIGHEST)).astype(np.int64)  # no score lies beyond it
+    wide = reach.max(initial=0) >= 1 << 53
+    exact = np.float32 if reach.max(initial=0) < 1 << 24 else np.float64
     order = np.argsort(ids)
     shared = spark.sparkContext.broadcast((ids, order, ids[order], np.ascontiguousarray(matrix.T.astype(exact))))
 
@@ -87,7 +115,8 @@ def _block(spark, usable: DataFrame, queries: DataFrame, width: int, largest: in
             for at in range(0, batch.num_rows, SCORED_AT_ONCE):
                 part = batch.slice(at, SCORED_AT_ONCE)
                 own = part["vec_id"].to_numpy()
-                scores = quantised(part["embedding"], width, scale).astype(matrix.dtype) @ matrix
+                rows = quantised(part["embedding"], width, scale).astype(matrix.dtype)
+                scores = wide_product(rows, matrix) if wide else rows @ matrix
                 place = np.minimum(np.searchsorted(ascending, own), len(ids) - 1)
                 row = np.flatnonzero(ascending[place] == own)
                 yield own, scores, (row, order[place[row]])
@@ -146,7 +175,4 @@ def _block(spark, usable: DataFrame, queries: DataFrame, width: int, largest: in
                  pa.array(scores[vector, query].astype(np.int64))], ["query_id", "vec_id", "score"])
 
     ids_of = ids
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (usable.mapInArrow(keep, "query_id long, vec_id long, score long")
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return usable.mapInArrow(keep, "query_id long, vec_id long, score long")

@@ -147,6 +147,20 @@ def test_nearest_vectors_with_large_components_match_brute_force(spark):
     assert sorted(map(tuple, got)) == [(0, n + 1, i, -s) for n, (s, i) in enumerate(scores)]
 
 
+def test_nearest_vectors_of_any_size_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    vectors = {i: [float(x) for x in rng.integers(-9, 10, 3)] for i in range(40)}
+    vectors |= {40: [2.0**18, 1.0, 0.0], 41: [-(2.0**20), 2.0, 1.0], 42: [2.0**24 + 2, 0.0, 3.0], 43: [0.0, 2.0**66, -1.0], 44: [1.0, 0.0, 5.0]}
+    frame = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<float>")
+    got = vector_search.nearest(frame, F.col("vec_id") % 4 == 0, 6).collect()
+    whole = {i: [math.floor(64 * x) for x in v] for i, v in vectors.items()}
+    expected = set()
+    for q in range(0, 45, 4):
+        held = {i: max(-(2**61), min(2**61, sum(a * b for a, b in zip(whole[q], v)))) for i, v in whole.items() if i != q}
+        expected |= {(q, n + 1, i, held[i]) for n, i in enumerate(sorted(held, key=lambda i: (-held[i], i))[:6])}
+    assert set(map(tuple, got)) == expected
+
+
 def test_quality_separates_held_out_texts(spark):
     rows = [(i, " ".join(w.upper() + "!!" for w in prose(i, 60).split()) if i % 2 else prose(i, 60), i % 2 ^ 1) for i in range(300)]
     texts = spark.createDataFrame(rows, "doc_id long, text string, quality int")
