@@ -62,3 +62,20 @@ def test_saved_model_scores_the_same_and_errors_fall(rows, tmp_path):
 def test_no_rows_are_refused(rows):
     with pytest.raises(ValueError, match="no rows"):
         settings().fit(rows.where("id < 0"))
+
+
+def test_rows_with_the_same_bins_are_learned_from_as_one(spark, monkeypatch):
+    rows = spark.range(3000).select(F.array((F.col("id") % 4).cast("double"), (F.col("id") % 3).cast("double")).alias("x"),
+                                    (F.col("id") % 4 * 5 + F.col("id") % 7).cast("double").alias("label"))
+    rows = rows.select(array_to_vector("x").alias("features"), "label")
+    expected = settings().fit(rows)
+
+    def spread(*_):
+        raise AssertionError("3000 rows of 12 kinds were spread over many tasks")
+
+    monkeypatch.setattr(boosting, "TASK_ROWS", 12)
+    monkeypatch.setattr(boosting, "SpreadRows", spread)
+    found = settings().fit(rows.repartition(5))
+    assert found.getOrDefault(found.trees) == expected.getOrDefault(expected.trees)
+    by_kind = {tuple(r["features"]): r["label"] for r in rows.groupBy("features").agg(F.avg("label").alias("label")).collect()}
+    assert all(abs(r.prediction - by_kind[tuple(r.features)]) < 0.5 for r in found.transform(rows).collect())
