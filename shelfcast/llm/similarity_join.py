@@ -30,6 +30,8 @@ BAND_RATIO = 1.25
 COMMON = 500
 #: Hash values told apart for that; a power of two.
 PLACES = 1 << 22
+#: Up to so many wanted sets, their ids are sent to the texts instead of moving all texts to them.
+FEW_SETS = 1 << 17
 
 
 def bands(largest: int, percent: int) -> tuple[tuple[int, int, int], ...]:
@@ -200,13 +202,13 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     nodes = known.where("set_id is not null").groupBy(F.col("set_id").alias("node")).agg(
         F.min("doc_id").alias("holder"), F.first("n_shingles").alias("size"), F.first("bits").alias("bits"))
     traits = nodes.join(members.select("node").distinct(), "node").checkpoint()
-    sets = sets_of(documents, traits.select("node", "holder"), n).checkpoint()
-    traits = traits.drop("holder")
+    holders, traits = traits.select("node", "holder"), traits.drop("holder")
 
     # First each key's nodes are compared with its smallest one only, then those not connected by that.
     left, right = (traits.select(*[F.col(c).alias(f"{c}_{side}") for c in traits.columns]) for side in "ab")
     star = members.where("leader != node").select(F.col("leader").alias("node_a"), F.col("node").alias("node_b")).distinct()
-    links = similar_pairs(star.join(left, "node_a").join(right, "node_b").where(may_reach(percent)), sets, percent).checkpoint()
+    near = star.join(left, "node_a").join(right, "node_b").where(may_reach(percent))
+    links = similar_pairs(near, documents, holders, n, percent).checkpoint()
     labelled = members.drop("leader").join(connected_components(links), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
@@ -214,7 +216,7 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     left, right = (apart.select("key", *[F.col(c).alias(f"{c}_{side}") for c in apart.columns if c != "key"]) for side in "ab")
     unlike = (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
     rest = left.alias("l").join(right.alias("r"), (F.col("l.key") == F.col("r.key")) & unlike & may_reach(percent))
-    parts = connected_components(links.unionByName(similar_pairs(rest, sets, percent)))
+    parts = connected_components(links.unionByName(similar_pairs(rest, documents, holders, n, percent)))
 
     grouped = known.drop("bits").join(parts.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
@@ -239,16 +241,24 @@ def sets_of(documents: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
                 batch["node"], pa.array([_set_id(s) for s in sets], pa.int64()),
                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "set_id", "elements"])
 
+    if wanted.count() <= FEW_SETS:
+        wanted = F.broadcast(wanted)
     # An id may stand for several texts; only the one with the node's set is it.
     texts = documents.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("holder"))).select("node", "text")
     return (texts.mapInArrow(elements, "node long, set_id long, elements array<long>")
             .where("node = set_id").groupBy("node").agg(F.first("elements").alias("elements")))
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``node_a, node_b`` that reach the threshold, as ``a, b``."""
+def similar_pairs(pairs: DataFrame, documents: DataFrame, holders: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs ``node_a, node_b`` that reach the threshold, as ``a, b``.
+
+    Only the sets of nodes in ``pairs`` are made, from the texts of their ``holders``.
+    """
+    pairs = pairs.select("node_a", "node_b").distinct().checkpoint()
+    paired = pairs.select(F.explode(F.array("node_a", "node_b")).alias("node")).distinct()
+    sets = sets_of(documents, holders.join(paired, "node").checkpoint(), n).checkpoint()
     both = F.size(F.array_intersect("elements_a", "elements_b"))
     either = F.size("elements_a") + F.size("elements_b") - both
     left, right = (sets.select(F.col("node").alias(f"node_{s}"), F.col("elements").alias(f"elements_{s}")) for s in "ab")
-    return (pairs.select("node_a", "node_b").distinct().join(left, "node_a").join(right, "node_b")
+    return (pairs.join(left, "node_a").join(right, "node_b")
             .where(both * 100 >= either * percent).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))

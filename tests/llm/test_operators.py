@@ -257,3 +257,20 @@ def test_page_texts_without_any_marked_article(spark):
     got = Counter((r.url, r.text) for r in html_text.with_main_text(pages, html_text.train(pages)).collect())
     text = lambda i: f"Story {i} {'some words of the story ' * 20}{'more of it ' * 15}".strip()
     assert got == Counter([(f"u{i}", text(i)) for i in range(30)] + [(None, ""), ("u", "")])
+
+
+def test_only_texts_that_may_be_similar_are_compared_word_by_word(spark, monkeypatch):
+    # Made-up texts: 1 and 2 share half of their words in one run, 3 and 4 nearly all.
+    words = lambda name, n: [f"{name}{i}" for i in range(n)]
+    texts = [words("a", 200) + words("b", 200), words("a", 200) + words("c", 200), words("d", 400), words("d", 399) + ["end"]]
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts, 1)], "doc_id long, text string")
+    made, sets_of = [], similarity_join.sets_of
+
+    def counted(documents, wanted, n):
+        made.extend(r["holder"] for r in wanted.collect())
+        return sets_of(documents, wanted, n)
+
+    monkeypatch.setattr(similarity_join, "sets_of", counted)
+    groups = {r["doc_id"]: r["component_id"] for r in similarity_join.similar_groups(documents).collect()}
+    assert groups == {1: 1, 2: 2, 3: 3, 4: 3}
+    assert sorted(made) == [3, 4]
