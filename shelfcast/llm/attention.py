@@ -20,16 +20,34 @@ WIDTH = 24
 WINDOW, STRIDE = 32, 16
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+#: Float32 exponentials of numbers up to this stay far from overflow and from zero, as do their sums.
+SAFE = 60.0
 
 
-def _log_share(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The log-softmax of one chosen column in each row."""
-    x = x - x.max(axis=-1, keepdims=True)
+def _exp(x: np.ndarray, used: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | float]:
+    """``exp(x - shift)`` in place of ``x``, zero where not ``used``, and the ``shift`` of each row.
+
+    That is the row's maximum, but only where sums could leave float32.
+    """
+    shift = 0.0
+    if x.size and not -SAFE < x.min() <= x.max() < SAFE:
+        if used is not None:
+            x += np.where(used, np.float32(0), np.float32(-1e9))
+        shift = x.max(axis=-1, keepdims=True)
+        x -= shift
+    np.exp(x, out=x)
+    if used is not None:
+        x *= used
+    return x, shift
+
+
+def _log_shares(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The softmax of every row, in place of ``x``, and the logarithm of one chosen column in each."""
     picked = x[np.arange(len(x)), chosen]
-    return picked - np.log(np.exp(x, out=x).sum(axis=-1))
+    x, shift = _exp(x)
+    total = x @ np.ones(x.shape[1], x.dtype)
+    x /= total[:, None]
+    return x, picked - np.ravel(shift) - np.log(total)
 
 
 def windows(ids: np.ndarray, first: np.ndarray, end: np.ndarray, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,72 +81,88 @@ class AttentionModel:
 
     def _look_back(self, x: np.ndarray, scored_from: int) -> tuple[np.ndarray, ...]:
         """Attention of the positions from ``scored_from`` over all up to themselves."""
-        p, seen, x = self.p, x >= 0, np.maximum(x, 0)
-        e = p["e"][x]
-        q, k, v = (p["e"] @ p["q"])[x[:, scored_from:]], (p["e"] @ p["k"])[x], (p["e"] @ p["v"])[x]
+        p, at = self.p, np.maximum(x, 0)
+        # A subword's query, key and value side by side.
+        qkv = (p["e"] @ np.hstack([p["q"] * np.float32(WIDTH**-0.5), p["k"], p["v"]])).take(at, axis=0)
+        q, k, v = qkv[:, scored_from:, :WIDTH], qkv[..., WIDTH:2 * WIDTH], qkv[..., 2 * WIDTH:]
         back = np.arange(scored_from, WINDOW)[:, None] - np.arange(WINDOW)
-        bias = np.where(back >= 0, p["r"][np.maximum(back, 0)], np.float32(-1e9))
-        q = q * np.float32(WIDTH**-0.5)
         a = q @ k.transpose(0, 2, 1)
-        a += bias
-        if not seen.all():
-            a += np.where(seen, np.float32(0), np.float32(-1e9))[:, None]
-        a -= a.max(axis=-1, keepdims=True)
-        np.exp(a, out=a)
-        a /= a.sum(axis=-1, keepdims=True)
-        return e, q, k, v, a, np.tanh(e[:, scored_from:] + a @ v)
+        a += p["r"][np.maximum(back, 0)]
+        used = (back >= 0).astype(np.float32)
+        _exp(a, used * (x >= 0)[:, None] if x.min(initial=0) < 0 else used)
+        a /= np.maximum(a @ np.ones((WINDOW, 1), a.dtype), np.finfo(np.float32).tiny)
+        h = a @ v
+        h += p["e"].take(at[:, scored_from:], axis=0)
+        return q, k, v, a, np.tanh(h, out=h)
+
+    def _predict(self, h: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For the vectors ``h``, sorted by the class of their targets ``y``: log-probabilities, shares, and where classes begin."""
+        group, place = np.divmod(y, PLACES)
+        edges = np.searchsorted(group, np.arange(CLASSES + 1))
+        inside = np.empty((len(h), PLACES), h.dtype)
+        for g in range(CLASSES):
+            part = slice(edges[g], edges[g + 1])
+            np.matmul(h[part], self.p["w"][g], out=inside[part])
+            inside[part] += self.p["wb"][g]
+        by_class, log_class = _log_shares(h @ self.p["c"] + self.p["cb"], group)
+        inside, log_place = _log_shares(inside, place)
+        return log_class + log_place, by_class, inside, edges
 
     def scores(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """Natural log-probability of the last ``STRIDE`` targets of each window."""
         h = self._look_back(x, WINDOW - STRIDE)[-1].reshape(-1, WIDTH)
-        y = y[:, WINDOW - STRIDE:].ravel()
-        group, place = y // PLACES, y % PLACES
-        result = _log_share(h @ self.p["c"] + self.p["cb"], group)
-        order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for g in range(CLASSES):
-            rows = order[edges[g]:edges[g + 1]]
-            result[rows] += _log_share(h[rows] @ self.p["w"][g] + self.p["wb"][g], place[rows])
+        y = y[:, WINDOW - STRIDE:].astype(np.int16).ravel()
+        order = np.argsort(y, kind="stable")
+        result = np.empty(len(y), h.dtype)
+        result[order] = self._predict(h.take(order, axis=0), y[order])[0]
         return result.reshape(-1, STRIDE)
 
     def gradients(self, x: np.ndarray, y: np.ndarray, scored: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean loss over the scored targets, and its gradient by every parameter."""
         p, n = self.p, max(1, int(scored.sum()))
-        e, q, k, v, a, h = self._look_back(x, 0)
+        q, k, v, a, h = self._look_back(x, 0)
         g = {name: np.zeros_like(value) for name, value in p.items()}
-        flat, rows = h.reshape(-1, WIDTH), np.flatnonzero(scored.ravel())
-        group, place = y.ravel()[rows] // PLACES, y.ravel()[rows] % PLACES
-        dh = np.zeros_like(flat)
-        logp = _log_softmax(flat[rows] @ p["c"] + p["cb"])
-        loss = -logp[np.arange(len(rows)), group].sum()
-        d = np.exp(logp)
-        d[np.arange(len(rows)), group] -= 1
-        d /= n
-        g["c"], g["cb"], dh[rows] = flat[rows].T @ d, d.sum(axis=0), d @ p["c"].T
+        flat, rows = h.reshape(-1, WIDTH), np.flatnonzero(scored)
+        y = y.ravel()[rows].astype(np.int16)
+        order = np.argsort(y, kind="stable")
+        rows, y = rows[order], y[order]
+        seen = flat.take(rows, axis=0)
+        log_p, by_class, inside, edges = self._predict(seen, y)
+        by_class[np.arange(len(y)), y // PLACES] -= 1
+        inside[np.arange(len(y)), y % PLACES] -= 1
+        by_class /= n
+        inside /= n
+        each = np.ones(len(y), h.dtype)
+        g["c"], g["cb"], back = seen.T @ by_class, each @ by_class, by_class @ p["c"].T
         for c in range(CLASSES):
-            inside = np.flatnonzero(group == c)
-            own = rows[inside]
-            logp = _log_softmax(flat[own] @ p["w"][c] + p["wb"][c])
-            loss -= logp[np.arange(len(own)), place[inside]].sum()
-            d = np.exp(logp)
-            d[np.arange(len(own)), place[inside]] -= 1
-            d /= n
-            g["w"][c], g["wb"][c] = flat[own].T @ d, d.sum(axis=0)
-            dh[own] += d @ p["w"][c].T
-        dz = dh.reshape(h.shape) * (1 - h**2)
-        da = dz @ v.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(axis=-1, keepdims=True))
+            part = slice(edges[c], edges[c + 1])
+            g["w"][c], g["wb"][c] = seen[part].T @ inside[part], each[part] @ inside[part]
+            back[part] += inside[part] @ p["w"][c].T
+        dz = np.zeros_like(flat)
+        dz[rows] = back
+        dz *= 1 - flat**2
+        by_window = dz.reshape(h.shape)
+        ds = by_window @ v.transpose(0, 2, 1)
+        ds *= a
+        ds -= a * (ds @ np.ones((WINDOW, 1), a.dtype))
         by_place = ds.sum(axis=0)
-        for back in range(WINDOW):
-            g["r"][back] = np.trace(by_place, -back)
-        dq, dk, dv = ds @ k * np.float32(WIDTH**-0.5), ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dz
-        de = dz + dq @ p["q"].T + dk @ p["k"].T + dv @ p["v"].T
-        for name, part in (("q", dq), ("k", dk), ("v", dv)):
-            g[name] = e.reshape(-1, WIDTH).T @ part.reshape(-1, WIDTH)
-        order = np.argsort(x, axis=None, kind="stable")[np.count_nonzero(x < 0):]
-        used, start = np.unique(x.ravel()[order], return_index=True)
-        g["e"][used] = np.add.reduceat(de.reshape(-1, WIDTH)[order], start)
-        return loss / n, g
+        for steps in range(WINDOW):
+            g["r"][steps] = np.trace(by_place, -steps)
+        d = np.empty((*h.shape[:2], 3 * WIDTH), h.dtype)
+        np.matmul(ds, k, out=d[..., :WIDTH])
+        np.matmul(ds.transpose(0, 2, 1), q, out=d[..., WIDTH:2 * WIDTH])
+        np.matmul(a.transpose(0, 2, 1), by_window, out=d[..., 2 * WIDTH:])
+        d[..., :WIDTH] *= np.float32(WIDTH**-0.5)
+        d = d.reshape(-1, 3 * WIDTH)
+        g["q"], g["k"], g["v"] = np.hsplit(p["e"].take(np.maximum(x, 0).ravel(), axis=0).T @ d, 3)
+        # A row for each place in the vectors, so that the sums by subword run along the memory.
+        de = np.hstack([p["q"], p["k"], p["v"]]) @ d.T
+        de += dz.T
+        x = x.astype(np.int16).ravel()
+        order = np.argsort(x, kind="stable")[np.count_nonzero(x < 0):]
+        used, start = np.unique(x[order], return_index=True)
+        g["e"][used] = np.add.reduceat(de.take(order, axis=1), start, axis=1).T
+        return -float(log_p.sum(dtype=float)) / n, g
 
     def fit(self, batches: Iterable[tuple[float, np.ndarray, np.ndarray, np.ndarray]], rate: float = 0.01) -> AttentionModel:
         """Adam over batches of windows; each comes after the share of the training done before it, with which steps get smaller."""

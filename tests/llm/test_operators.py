@@ -274,3 +274,19 @@ def test_only_texts_that_may_be_similar_are_compared_word_by_word(spark, monkeyp
     groups = {r["doc_id"]: r["component_id"] for r in similarity_join.similar_groups(documents).collect()}
     assert groups == {1: 1, 2: 2, 3: 3, 4: 3}
     assert sorted(made) == [3, 4]
+
+
+def test_attention_scores_stay_exact_when_exponentials_leave_float32():
+    draws = np.random.default_rng(4)
+    model = attention.AttentionModel()
+    model.p = {name: v * np.float32(30) for name, v in model.p.items()}
+    ids = draws.integers(0, attention.RANKS, 70).astype(np.int32)
+    x, y, scored = attention.windows(ids, np.array([0, 3]), np.array([3, 70]))
+    got = model.scores(x, y)
+    h = model._look_back(x, attention.WINDOW - attention.STRIDE)[-1].astype(float)
+    by_class = h @ model.p["c"].astype(float) + model.p["cb"]
+    log = lambda z: z - z.max() - np.log(np.exp(z - z.max()).sum())
+    for i, j in np.argwhere(scored[:, attention.WINDOW - attention.STRIDE:]):
+        group, place = divmod(int(y[i, j + attention.WINDOW - attention.STRIDE]), attention.PLACES)
+        expected = log(by_class[i, j])[group] + log(h[i, j] @ model.p["w"][group].astype(float) + model.p["wb"][group])[place]
+        assert abs(got[i, j] - expected) < 1e-2
