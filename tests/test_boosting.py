@@ -79,3 +79,12 @@ def test_rows_with_the_same_bins_are_learned_from_as_one(spark, monkeypatch):
     assert found.getOrDefault(found.trees) == expected.getOrDefault(expected.trees)
     by_kind = {tuple(r["features"]): r["label"] for r in rows.groupBy("features").agg(F.avg("label").alias("label")).collect()}
     assert all(abs(r.prediction - by_kind[tuple(r.features)]) < 0.5 for r in found.transform(rows).collect())
+
+
+def test_columns_of_few_combinations_are_summed_as_one():
+    draws = np.random.default_rng(5)
+    shop, price = draws.integers(0, 40, 20_000), draws.integers(0, 900, 20_000)
+    rows = np.stack([shop, 40 + shop % 7, 47 + price, 947 + shop % 3])
+    joined = boosting.join_columns(rows)
+    assert [table.shape for _, table in joined] == [(3, 40), (1, 900)]
+    assert np.array_equal(np.vstack([table[:, number] for number, table in joined]), rows[[0, 1, 3, 2]])
