@@ -73,7 +73,8 @@ def numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     blocks = raw.groupBy("path", "block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return (raw.join(offsets, ["path", "block"], "inner")
+    # The lines stay in the reader's even parts: dealing them out again would put those of the largest files together.
+    return (raw.join(F.broadcast(offsets), ["path", "block"], "inner")
             .select("path", (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),
                     "line"))
 

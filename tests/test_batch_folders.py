@@ -25,3 +25,17 @@ def test_inferred_csv_keeps_carriage_returns(spark, tmp_path):
     write_csv(spark.createDataFrame(rows, "id int, name string, x double").repartition(3), str(tmp_path / "out"))
     got = read_csv_inferred(spark, str(tmp_path / "out"))
     assert sorted(map(tuple, got.select("id", "name").collect())) == [r[:2] for r in rows]
+
+
+def test_lines_are_not_dealt_out_by_file(spark, tmp_path):
+    # Files of very unequal length, as uploads are, made up for the test.
+    for i, n in enumerate((5000, 40, 3, 1)):
+        (tmp_path / f"sales_{i}.csv").write_text("a,b\n" + "1,2\n" * n)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        lines = read_batch_folders(spark, [str(tmp_path)]).lines
+        assert sorted(r["last"] for r in lines.groupBy("file_id").agg(F.max("line_no").alias("last")).collect()) == [2, 4, 41, 5001]
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
