@@ -114,8 +114,13 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarr
 
 
 def parity_bits(elements: np.ndarray) -> np.ndarray:
-    """Four 64-bit words; two sets differ in at least as many elements as their words in bits."""
-    odd = np.bincount((elements >> np.uint64(5)).astype(np.int64) & 255, minlength=256) & 1
+    """Words with two to four bits for each element; two sets differ in at least as many elements as their words in bits.
+
+    The number of words is a power of two, four at least. The exclusive or of
+    both halves is what half as many words would hold.
+    """
+    places = max(256, 2 << len(elements).bit_length())
+    odd = np.bincount((elements >> np.uint64(5)).astype(np.int64) & (places - 1), minlength=places) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -211,7 +216,10 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     links = similar_pairs(near, documents, holders, n, percent).checkpoint()
     labelled = members.drop("leader").join(connected_components(links), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    # Related texts share many keys: of those with the same nodes, told by their number and two hashes, one is enough.
+    alike = {"n": F.count("*"), "nodes": F.bit_xor("node"), "hashes": F.bit_xor(F.xxhash64("node"))}
+    mixed = (labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), *[c.alias(k) for k, c in alike.items()])
+             .where("low != high").groupBy(*alike).agg(F.min("key").alias("key")))
     apart = labelled.join(mixed.select("key"), "key").join(traits, "node")
     left, right = (apart.select("key", *[F.col(c).alias(f"{c}_{side}") for c in apart.columns if c != "key"]) for side in "ab")
     unlike = (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
@@ -227,8 +235,14 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
 
 def may_reach(percent: int) -> Column:
     """Whether two sets can reach the threshold, by their sizes and parity bits; never wrongly false."""
-    a, b = F.col("size_a"), F.col("size_b")
-    differ = sum((F.bit_count(F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(4)), F.lit(0))
+    def halved(bits: Column, other: Column) -> Column:
+        half = (F.size(bits) / 2).cast("int")
+        return F.when(F.size(bits) > F.size(other), F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), Column.bitwiseXOR)).otherwise(bits)
+
+    a, b, bits_a, bits_b = (F.col(c) for c in ("size_a", "size_b", "bits_a", "bits_b"))
+    for _ in range((100 // percent).bit_length()):  # sets of such sizes have at most so many times twice the words
+        bits_a, bits_b = halved(bits_a, bits_b), halved(bits_b, bits_a)
+    differ = F.aggregate(F.zip_with(bits_a, bits_b, Column.bitwiseXOR), F.lit(0), lambda total, word: total + F.bit_count(word))
     return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (differ * (100 + percent) <= (a + b) * (100 - percent))
 
 

@@ -276,6 +276,19 @@ def test_only_texts_that_may_be_similar_are_compared_word_by_word(spark, monkeyp
     assert sorted(made) == [3, 4]
 
 
+def test_long_sets_that_share_much_but_too_little_are_told_apart(spark):
+    draws, rows = np.random.default_rng(6), []
+    for size_a, size_b, both in [(3000, 3000, 2250), (9000, 8000, 6300), (3000, 3000, 2667), (250, 260, 227), (1000, 1100, 934), (800, 1000, 800)]:
+        elements = draws.integers(0, 1 << 63, size_a + size_b - both, dtype=np.uint64) * np.uint64(2)
+        a, b = elements[:size_a], elements[size_a - both:]
+        rows.append((size_a, size_b, *(similarity_join.parity_bits(x).tolist() for x in (a, b)), 100 * both >= 80 * len(elements)))
+    pairs = spark.createDataFrame(rows, "size_a long, size_b long, bits_a array<long>, bits_b array<long>, similar boolean")
+    assert [r["similar"] for r in pairs.collect()] == [False, False, True, True, True, True]
+    assert pairs.where(similarity_join.may_reach(80) != F.col("similar")).count() == 0
+    turned = pairs.toDF("size_b", "size_a", "bits_b", "bits_a", "similar")
+    assert turned.where(similarity_join.may_reach(80) != F.col("similar")).count() == 0
+
+
 def test_attention_scores_stay_exact_when_exponentials_leave_float32():
     draws = np.random.default_rng(4)
     model = attention.AttentionModel()
